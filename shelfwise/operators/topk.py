@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import norm
+from shelfwise.session import ship_to_workers
 
 DEFAULT_BLOCK = 2048
 
@@ -102,19 +103,23 @@ def _pair_scorer(k, cosine, exclude_self, decimals, with_exclude):
                                  "cid": pd.Series([], dtype="int64"),
                                  "raw": pd.Series([], dtype="float64")})
         excl = list(q["exclude"]) if with_exclude else None
-        a, b, s = block_top_k(q["id"].to_numpy(np.int64), _matrix(q["features"]), excl,
-                              c["id"].to_numpy(np.int64), _matrix(c["features"]), k,
+        a, b, s = block_top_k(q["qid"].to_numpy(np.int64), _matrix(q["qf"]), excl,
+                              c["cid"].to_numpy(np.int64), _matrix(c["cf"]), k,
                               cosine, exclude_self, decimals)
         return pd.DataFrame({"qid": a, "cid": b, "raw": s})
     return score
 
 
-def _replicated(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int,
-                extra: list[str]) -> DataFrame:
-    """Vectors tagged with their own block and sent to each block of the other side."""
-    return (vectors.select("id", F.col("features").cast("array<double>").alias("features"),
+def _replicated(vectors: DataFrame, prefix: str, own: str, own_blocks: int, other: str,
+                other_blocks: int, extra: list[str]) -> DataFrame:
+    """Vectors tagged with their own block and sent to each block of the other side.
+
+    Columns get side-specific names, so that both sides may come from one table.
+    """
+    return (vectors.select(F.col("id").alias(f"{prefix}id"),
+                           F.col("features").cast("array<double>").alias(f"{prefix}f"),
                            *extra)
-            .withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)))
+            .withColumn(own, F.pmod(F.xxhash64(f"{prefix}id"), F.lit(own_blocks)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))
                                          .cast("array<bigint>"))))
 
@@ -133,6 +138,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int | None, *, cosine: b
     most ``block_size`` vectors per side and emits at most k rows per query.
     """
     spark = queries.sparkSession
+    ship_to_workers(__name__)
     with_exclude = "exclude" in queries.columns
     q = queries.where(F.col("features").isNotNull())
     c = candidates.where(F.col("features").isNotNull())
@@ -145,8 +151,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int | None, *, cosine: b
         return spark.createDataFrame([], schema)
     nqb = max(1, math.ceil(n_q / block_size))
     ncb = max(1, math.ceil(n_c / block_size))
-    qv = _replicated(q, "_qb", nqb, "_cb", ncb, ["exclude"] if with_exclude else [])
-    cv = _replicated(c, "_cb", ncb, "_qb", nqb, [])
+    qv = _replicated(q, "q", "_qb", nqb, "_cb", ncb, ["exclude"] if with_exclude else [])
+    cv = _replicated(c, "c", "_cb", ncb, "_qb", nqb, [])
     scored = (qv.groupBy("_qb", "_cb").cogroup(cv.groupBy("_qb", "_cb"))
               .applyInPandas(_pair_scorer(k, cosine, exclude_self, decimals, with_exclude),
                              "qid bigint, cid bigint, raw double"))

@@ -78,6 +78,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def ship_to_workers(module_name: str) -> None:
+    """Send a module's Python task code to the workers by value.
+
+    Python tasks then run even where this package is not installed on the workers;
+    the functions and helpers of the module travel with the task.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism))
 
