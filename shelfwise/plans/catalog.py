@@ -102,3 +102,115 @@ def enrich_catalog(spark: SparkSession, root: str) -> DataFrame:
     out = enrich(spark, read_table(spark, root, "book"), read_table(spark, root, "book_payload"),
                  read_table(spark, root, "tag"), new_run_dir(spark, "enrich_catalog"))
     return out["book"].select(*cat.BOOK_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+_TEXT_KEYS = ["title", "origin_title", "alt_title", "alt", "author_intro", "publisher",
+              "pubdate", "pages", "price", "image", "summary", "catalog"]
+_BAD_SHAPE_SQL = " OR ".join(
+    [f"coalesce(json_type(body, '$.{k}') NOT IN ('ARRAY', 'NULL'), false)"
+     for k in ("author", "translator", "tags")]
+    + ["coalesce(json_type(body, '$.series') NOT IN ('OBJECT', 'NULL'), false)"]
+    + [f"coalesce(json_type(body, '$.{k}') IN ('ARRAY', 'OBJECT'), false)" for k in _TEXT_KEYS]
+    + ["(json_type(body, '$.tags') = 'ARRAY' AND coalesce(list_bool_or(list_transform("
+       "json_extract(body, '$.tags[*]'), lambda e: json_type(e) NOT IN ('OBJECT', 'NULL'))),"
+       " false))"])
+CLASSIFIED_SQL = f"""
+SELECT *, CASE WHEN body IS NULL THEN 'fetch_error'
+               WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'malformed'
+               WHEN {_BAD_SHAPE_SQL} THEN 'malformed'
+               WHEN coalesce(json_type(body, '$.title'), 'NULL') = 'NULL' THEN 'no_title'
+               ELSE 'ok' END AS outcome
+FROM book_payload
+"""
+CLASSIFY_PAYLOADS_SQL = f"SELECT book_id, file_name, fetched_at, outcome FROM ({CLASSIFIED_SQL})"
+
+
+def _joined_list_sql(path: str) -> str:
+    return (f"coalesce(array_to_string(list_transform(json_extract(body, '{path}'), "
+            f"lambda e: coalesce(json_extract_string(e, '$'), 'null')), ','), '')")
+
+
+_TAG_NAMES_SQL = ("coalesce(array_to_string(list_transform(json_extract(body, '$.tags[*]'), "
+                  "lambda e: coalesce(json_extract_string(e, '$.name'), 'null')), ','), '')")
+_CLEAN_SUMMARY_SQL = ("regexp_replace(CASE WHEN length(s) > 10000 THEN left(s, 9990) || '......'"
+                      " ELSE s END, '[\\x{10000}-\\x{10FFFF}]', '#emoji#', 'g')")
+FLATTEN_PAYLOAD_LISTS_SQL = f"""
+SELECT book_id, fetched_at, {_joined_list_sql('$.author[*]')} AS author,
+       {_joined_list_sql('$.translator[*]')} AS translator, {_TAG_NAMES_SQL} AS tags
+FROM ({CLASSIFIED_SQL}) WHERE outcome = 'ok'
+"""
+CLEAN_SUMMARIES_SQL = f"""
+SELECT book_id, fetched_at, {_CLEAN_SUMMARY_SQL} AS summary
+FROM (SELECT *, json_extract_string(body, '$.summary') AS s FROM ({CLASSIFIED_SQL}))
+WHERE outcome = 'ok' AND s IS NOT NULL
+"""
+ARCHIVE_PAYLOADS_SQL = f"""
+WITH d AS (SELECT * FROM ({CLASSIFIED_SQL}) WHERE outcome IN ('ok', 'no_title')),
+f AS (SELECT book_id, arg_min(outcome, fetched_at) AS outcome,
+             arg_min_null(body, fetched_at) AS body, min(fetched_at) AS fetched_at
+      FROM d GROUP BY book_id)
+SELECT book_id, body, fetched_at FROM f WHERE outcome = 'ok'
+"""
+QUARANTINE_PAYLOADS_SQL = f"""
+SELECT book_id, arg_max_null(body, fetched_at) AS body, max(fetched_at) AS fetched_at
+FROM ({CLASSIFIED_SQL}) WHERE outcome = 'no_title' GROUP BY book_id
+"""
+STATUS_COUNTS_SQL = "SELECT flag, count(flag) AS total FROM book GROUP BY flag"
+PENDING_BOOKS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY book_id) AS INTEGER) AS rank, book_id, title
+FROM book WHERE flag = 0 ORDER BY book_id LIMIT 4000
+"""
+RESET_STATUS_SQL = "SELECT book_id, CASE WHEN flag = 3 THEN 0 ELSE flag END AS flag FROM book"
+BOOK_TAG_BRIDGE_SQL = """
+SELECT DISTINCT b.book_id, t.id AS tag_id
+FROM (SELECT book_id, unnest(string_split(tags, ',')) AS name FROM book
+      WHERE flag = 1 AND tags <> '') b
+JOIN tag t ON t.name = b.name
+"""
+BOOK_BASE_INFO_SQL = """
+SELECT book_id, title, author, tags, translator FROM book
+WHERE book_id IN (SELECT book_id FROM pred WHERE book_id IS NOT NULL)
+"""
+_TAG_ELEMENTS_SQL = f"""
+SELECT book_id, fetched_at, pos, json_extract_string(e, '$.name') AS name,
+       json_extract_string(e, '$.title') AS title
+FROM (SELECT book_id, fetched_at, unnest(json_extract(body, '$.tags[*]')) AS e,
+             unnest(generate_series(1, CAST(json_array_length(body, '$.tags') AS BIGINT))) AS pos
+      FROM ({CLASSIFIED_SQL}) WHERE outcome = 'ok' AND json_type(body, '$.tags') = 'ARRAY')
+"""
+BUILD_TAG_DIM_SQL = f"""
+WITH c AS (SELECT name, arg_min_null(title, (fetched_at, book_id, pos)) AS title
+           FROM ({_TAG_ELEMENTS_SQL}) WHERE name IS NOT NULL GROUP BY name),
+n AS (SELECT * FROM c WHERE name NOT IN (SELECT name FROM tag WHERE name IS NOT NULL))
+SELECT id, name, title FROM tag
+UNION ALL
+SELECT (SELECT coalesce(max(id), 0) FROM tag) + row_number() OVER (ORDER BY name) AS id,
+       name, title FROM n
+"""
+ENRICH_CATALOG_SQL = f"""
+WITH d AS (SELECT * FROM ({CLASSIFIED_SQL}) WHERE outcome IN ('ok', 'no_title')),
+f AS (SELECT book_id, arg_min(outcome, fetched_at) AS outcome,
+             arg_min_null(body, fetched_at) AS body FROM d GROUP BY book_id),
+v AS (SELECT book_id, outcome,
+             {', '.join(f"json_extract_string(body, '$.{k}') AS {k}" for k in
+                        ['title', 'publisher', 'pubdate', 'pages', 'price', 'image',
+                         'author_intro', 'catalog'])},
+             {_joined_list_sql('$.author[*]')} AS author,
+             {_joined_list_sql('$.translator[*]')} AS translator,
+             {_TAG_NAMES_SQL} AS tags,
+             (SELECT {_CLEAN_SUMMARY_SQL} FROM (SELECT json_extract_string(body, '$.summary') AS s))
+                 AS summary
+      FROM f)
+SELECT b.book_id,
+       CAST(CASE WHEN b.flag = 0 AND v.outcome = 'ok' THEN 1
+                 WHEN b.flag = 0 AND v.outcome = 'no_title' THEN 3 ELSE b.flag END AS INTEGER)
+           AS flag,
+       {', '.join(
+           f"CASE WHEN b.flag = 0 AND v.outcome = 'ok' THEN "
+           + (f"v.{k}" if k in ('author', 'translator', 'tags') else f"coalesce(v.{k}, b.{k})")
+           + f" ELSE b.{k} END AS {k}"
+           for k in ['title', 'author', 'translator', 'pubdate', 'price', 'tags', 'publisher',
+                     'image', 'author_intro', 'pages', 'summary', 'catalog'])}
+FROM book b LEFT JOIN v USING (book_id)
+"""
