@@ -50,16 +50,17 @@ def _kind(v: Column, key: str) -> Column:
     return F.schema_of_variant(_key(v, key))
 
 
+# Each check reads the kind once, so the schema of a key is computed once per row.
 def _is_list_or_null(kind: Column) -> Column:
-    return kind.isNull() | (kind == "VOID") | kind.startswith("ARRAY")
+    return F.coalesce(kind.rlike("^(ARRAY|VOID)"), F.lit(True))
 
 
 def _is_object_or_null(kind: Column) -> Column:
-    return kind.isNull() | (kind == "VOID") | kind.startswith("OBJECT")
+    return F.coalesce(kind.rlike("^(OBJECT|VOID)"), F.lit(True))
 
 
 def _is_scalar_or_null(kind: Column) -> Column:
-    return kind.isNull() | ~(kind.startswith("ARRAY") | kind.startswith("OBJECT"))
+    return F.coalesce(~kind.rlike("^(ARRAY|OBJECT)"), F.lit(True))
 
 
 def parse_variant(body) -> Column:
@@ -85,10 +86,10 @@ def shape_ok(v: Column) -> Column:
 
 def outcome(body: Column, v: Column) -> Column:
     """Label a payload: fetch_error, malformed, no_title or ok, tested in that order."""
-    title_kind = _kind(v, "title")
+    has_title = F.coalesce(_kind(v, "title") != "VOID", F.lit(False))
     return (F.when(body.isNull(), F.lit(FETCH_ERROR))
             .when(v.isNull() | ~shape_ok(v), F.lit(MALFORMED))
-            .when(title_kind.isNull() | (title_kind == "VOID"), F.lit(NO_TITLE))
+            .when(~has_title, F.lit(NO_TITLE))
             .otherwise(F.lit(OK)))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import payload_json as pj
 from shelfwise.functions.text import clean_summary
 from shelfwise.operators.dimensions import extend_with_new_names
+from shelfwise.session import spread_for_cpu
 
 # Book status flags.
 PENDING, ENRICHED, ARCHIVED, NO_TITLE_FLAG, DISABLED = 0, 1, 2, 3, 4
@@ -26,10 +27,19 @@ COPIED_FIELDS = ["title", "publisher", "pubdate", "pages", "price", "image", "au
 DECISIVE = [pj.OK, pj.NO_TITLE]
 
 
+def _parsed_variant(payloads: DataFrame) -> DataFrame:
+    """Payloads with their body parsed once into the ``_doc`` column.
+
+    Parsing is CPU-heavy per row, so an input with fewer partitions than cores is
+    spread over all of them first; large inputs already have many partitions.
+    """
+    return spread_for_cpu(payloads).withColumn("_doc", pj.parse_variant(F.col("body")))
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Parse every payload once: its outcome, a corrupt flag and the typed fields."""
     keep = [c for c in payloads.columns if c != "body"]
-    doc = payloads.withColumn("_doc", pj.parse_variant(F.col("body")))
+    doc = _parsed_variant(payloads)
     labelled = doc.withColumn("outcome", pj.outcome(F.col("body"), F.col("_doc")))
     corrupt = F.col("outcome") == pj.MALFORMED
     no_fields = corrupt | F.col("body").isNull()
@@ -39,9 +49,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload with its outcome label."""
-    doc = pj.parse_variant(F.col("body"))
-    return payloads.select("book_id", "file_name", "fetched_at",
-                           pj.outcome(F.col("body"), doc).alias("outcome"))
+    doc = _parsed_variant(payloads)
+    return doc.select("book_id", "file_name", "fetched_at",
+                      pj.outcome(F.col("body"), F.col("_doc")).alias("outcome"))
 
 
 def parsed_documents(parsed: DataFrame) -> DataFrame:

@@ -19,17 +19,19 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 3
 def dense_number(df: DataFrame, order_col: str, id_col: str, start: int) -> DataFrame:
     """Add ``id_col`` = start, start + 1, ... in ascending order of a unique column.
 
-    The ordered data is checkpointed once so that partition contents, and so the
-    numbering, cannot change between the job that counts partitions and the one that
-    numbers rows, even if an executor is lost in between.
+    The input is checkpointed once to the shared folder. From that fixed input the
+    range partitioning (whose bounds come from a seeded sample) and the row numbers
+    inside each partition are the same every time they are computed, so the job
+    that counts partitions and the one that numbers rows agree, even after a lost
+    executor.
     """
     spark = df.sparkSession
     shared_dir(spark)
+    base = df.checkpoint(eager=True)
     n_parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1024))
-    ordered = (df.repartitionByRange(n_parts, F.col(order_col))
+    ordered = (base.repartitionByRange(n_parts, F.col(order_col))
                .sortWithinPartitions(order_col)
-               .withColumn("_mono", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+               .withColumn("_mono", F.monotonically_increasing_id()))
     with_part = ordered.withColumn("_part", F.shiftright("_mono", _LOCAL_BITS))
     sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the running total is a tiny single-partition window.
@@ -50,20 +52,17 @@ def max_id(df: DataFrame, id_col: str) -> int:
 
 
 def extend_with_new_names(existing: DataFrame, candidates: DataFrame, *, id_col: str,
-                          name_col: str, extra_cols: list[str] | None = None) -> DataFrame:
+                          name_col: str) -> DataFrame:
     """Existing rows unchanged plus one row per candidate name not yet present.
 
-    ``candidates`` holds one row per distinct name (plus ``extra_cols``); names are
-    matched exactly, so case, blanks and Unicode all count.
+    ``candidates`` holds one row per distinct name with the other columns of
+    ``existing`` except the id; names are matched exactly, so case, blanks and
+    Unicode all count.
     """
-    extra_cols = extra_cols or []
     new = candidates.join(existing.select(name_col).where(F.col(name_col).isNotNull())
                           .distinct(), name_col, "left_anti")
     numbered = dense_number(new, name_col, id_col, max_id(existing, id_col) + 1)
-    out_cols = [c for c in existing.columns]
-    return existing.unionByName(numbered.select(*[F.col(c) for c in out_cols
-                                                   if c in numbered.columns]),
-                                allowMissingColumns=True).select(*out_cols)
+    return existing.unionByName(numbered.select(*existing.columns))
 
 
 def build_user_dim(ratings: DataFrame, users: DataFrame) -> DataFrame:

@@ -38,8 +38,10 @@ def clean_summaries(spark: SparkSession, root: str) -> DataFrame:
 
 def build_tag_dim(spark: SparkSession, root: str) -> DataFrame:
     """The tag table extended with new names, written as a new snapshot."""
-    tags = cat.build_tag_dim(read_table(spark, root, "tag"), _parsed(spark, root))
-    return write_snapshot(tags, f"{new_run_dir(spark, 'build_tag_dim')}/tag")
+    run = new_run_dir(spark, "build_tag_dim")
+    parsed = write_snapshot(_parsed(spark, root), f"{run}/parsed")
+    tags = cat.build_tag_dim(read_table(spark, root, "tag"), parsed)
+    return write_snapshot(tags, f"{run}/tag")
 
 
 def book_tag_bridge(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -91,6 +91,18 @@ def ship_to_workers(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin an input with fewer partitions than task slots over all of them.
+
+    Used before CPU-heavy row work (JSON parsing). Inputs that already have at
+    least one partition per slot, as large inputs do, are returned unchanged.
+    """
+    slots = default_parallelism(df.sparkSession)
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism))
 
