@@ -52,9 +52,9 @@ def validated_for_als(ratings: DataFrame, user_col: str = "user_id", item_col: s
     u, i, r = F.col(user_col), F.col(item_col), F.col(rating_col)
     ok = (u.isNotNull() & i.isNotNull() & r.isNotNull()
           & u.between(INT_MIN, INT_MAX) & i.between(INT_MIN, INT_MAX))
-    guarded = ratings.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.concat(
-        F.lit("invalid rating for factorization: user="), u.cast("string"),
-        F.lit(" book="), i.cast("string"), F.lit(" rating="), r.cast("string")))))
+    message = F.format_string("invalid rating for factorization: user=%s book=%s rating=%s",
+                              u, i, r)
+    guarded = ratings.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message)))
     return guarded.select(u.cast("int").alias(user_col), i.cast("int").alias(item_col),
                           r.cast("float").alias(rating_col))
 
