@@ -110,24 +110,28 @@ def _pair_scorer(k, cosine, exclude_self, decimals, with_exclude):
     return score
 
 
-def _replicated(vectors: DataFrame, prefix: str, own: str, own_blocks: int, other: str,
-                other_blocks: int, extra: list[str]) -> DataFrame:
+def _replicated(vectors: DataFrame, prefix: str, own: str, own_blocks, other: str,
+                other_blocks, extra: list[str]) -> DataFrame:
     """Vectors tagged with their own block and sent to each block of the other side.
 
-    Columns get side-specific names, so that both sides may come from one table.
+    Block counts are literals, or columns when they differ per group. Columns get
+    side-specific names, so that both sides may come from one table.
     """
+    own_n = own_blocks if not isinstance(own_blocks, int) else F.lit(own_blocks)
+    other_n = other_blocks if not isinstance(other_blocks, int) else F.lit(other_blocks)
     return (vectors.select(F.col("id").alias(f"{prefix}id"),
                            F.col("features").cast("array<double>").alias(f"{prefix}f"),
                            *extra)
-            .withColumn(own, F.pmod(F.xxhash64(f"{prefix}id"), F.lit(own_blocks)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))
-                                         .cast("array<bigint>"))))
+            .withColumn(own, F.pmod(F.xxhash64(f"{prefix}id"), own_n.cast("bigint")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"),
+                                                    (other_n - 1).cast("bigint"))))
+            .drop(*[c for c in ("_nqb", "_ncb") if c in extra]))
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int | None, *, cosine: bool = False,
           exclude_self: bool = False, decimals: int = 6, block_size: int = DEFAULT_BLOCK,
           query_col: str = "query_id", cand_col: str = "book_id",
-          score_col: str = "similarity") -> DataFrame:
+          score_col: str = "similarity", group_col: str | None = None) -> DataFrame:
     """For each query vector, the k best candidates (all of them when k is None).
 
     ``queries`` and ``candidates`` have ``id`` and ``features``; ``queries`` may also
@@ -135,7 +139,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int | None, *, cosine: b
     Zero vectors are dropped for cosine. Output: query, rank, candidate, score.
 
     Each query block meets each candidate block in one co-group, so a task holds at
-    most ``block_size`` vectors per side and emits at most k rows per query.
+    most ``block_size`` vectors per side and emits at most k rows per query. With
+    ``group_col``, a query meets only the candidates of its own groups (a query may
+    sit in several groups), and blocks are cut within each group.
     """
     spark = queries.sparkSession
     ship_to_workers(__name__)
@@ -145,19 +151,33 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int | None, *, cosine: b
     if cosine:
         q = q.where(norm(F.col("features")) > 0)
         c = c.where(norm(F.col("features")) > 0)
-    n_q, n_c = q.count(), c.count()
-    if n_q == 0 or n_c == 0:
-        schema = f"{query_col} bigint, rank int, {cand_col} bigint, {score_col} double"
-        return spark.createDataFrame([], schema)
-    nqb = max(1, math.ceil(n_q / block_size))
-    ncb = max(1, math.ceil(n_c / block_size))
-    qv = _replicated(q, "q", "_qb", nqb, "_cb", ncb, ["exclude"] if with_exclude else [])
-    cv = _replicated(c, "c", "_cb", ncb, "_qb", nqb, [])
-    scored = (qv.groupBy("_qb", "_cb").cogroup(cv.groupBy("_qb", "_cb"))
+    extra = ["exclude"] if with_exclude else []
+    if group_col is None:
+        n_q, n_c = q.count(), c.count()
+        if n_q == 0 or n_c == 0:
+            schema = f"{query_col} bigint, rank int, {cand_col} bigint, {score_col} double"
+            return spark.createDataFrame([], schema)
+        nqb, ncb = max(1, math.ceil(n_q / block_size)), max(1, math.ceil(n_c / block_size))
+        qv = _replicated(q, "q", "_qb", nqb, "_cb", ncb, extra)
+        cv = _replicated(c, "c", "_cb", ncb, "_qb", nqb, [])
+        keys = ["_qb", "_cb"]
+    else:
+        # One row per group with its block counts on each side.
+        sizes = (q.groupBy(group_col).agg(F.count(F.lit(1)).alias("_nq"))
+                 .join(c.groupBy(group_col).agg(F.count(F.lit(1)).alias("_nc")), group_col)
+                 .select(group_col, F.ceil(F.col("_nq") / block_size).alias("_nqb"),
+                         F.ceil(F.col("_nc") / block_size).alias("_ncb")))
+        qg = q.join(sizes, group_col)
+        cg = c.join(sizes, group_col)
+        qv = _replicated(qg, "q", "_qb", F.col("_nqb"), "_cb", F.col("_ncb"),
+                         extra + [group_col, "_nqb", "_ncb"])
+        cv = _replicated(cg, "c", "_cb", F.col("_ncb"), "_qb", F.col("_nqb"),
+                         [group_col, "_nqb", "_ncb"])
+        keys = [group_col, "_qb", "_cb"]
+    scored = (qv.groupBy(*keys).cogroup(cv.groupBy(*keys))
               .applyInPandas(_pair_scorer(k, cosine, exclude_self, decimals, with_exclude),
                              "qid bigint, cid bigint, raw double"))
     score = F.round(F.col("raw"), decimals)
-    ranked = scored
     if k is not None:
         w = Window.partitionBy("qid").orderBy(score.desc(), F.col("cid"))
         ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

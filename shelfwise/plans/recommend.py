@@ -100,6 +100,7 @@ def train_and_publish_report(spark: SparkSession, root: str, n: int = 10,
     out_dir = out_dir or new_run_dir(spark, "train_and_publish")
     recs.write.mode(save_mode).parquet(f"{out_dir}/als_rating")
     metrics = _metrics(spark, {"rmse": err, "n_scored": n_scored, "n_test": n_test})
+    metrics.write.mode(save_mode).parquet(f"{out_dir}/metrics")
     return FitReport(final, metrics, spark.read.parquet(f"{out_dir}/als_rating"))
 
 
@@ -167,6 +168,7 @@ def explicit_model_publish_report(spark: SparkSession, root: str, n: int = 10,
     sinks.write_recs_nested(nested, f"{out_dir}/nested-parquet", "parquet")
     sinks.write_recs_nested(nested, f"{out_dir}/nested-json", "json")
     metrics = _metrics(spark, {"rmse": err, "n_scored": n_scored})
+    metrics.write.parquet(f"{out_dir}/metrics")
     return FitReport(model, metrics, recs)
 
 
@@ -182,6 +184,7 @@ def explicit_model_basic_report(spark: SparkSession, root: str, n: int = 10,
     err, n_scored = holdout_rmse(model, test)
     out_dir = out_dir or new_run_dir(spark, "explicit_model_basic")
     _flat(fz.recommend_for_all_users(model, n)).write.parquet(f"{out_dir}/user_recs")
+    _metrics(spark, {"rmse": err, "n_scored": n_scored}).write.parquet(f"{out_dir}/metrics")
     items = fz.recommend_for_all_items(model, n).select(
         F.col("book_id").cast("bigint").alias("book_id"), "rank",
         F.col("user_id").cast("int").alias("user_id"),

@@ -11,14 +11,22 @@ from shelfwise.sources.saved_lists import parse_saved_lists
 from shelfwise.sources.tables import read_table, write_snapshot
 
 
-def user_history_pages(spark: SparkSession, root: str) -> DataFrame:
+def _history(spark, root):
     return sv.user_history(read_table(spark, root, "rating"), read_table(spark, root, "book"),
                            read_table(spark, root, "reader"))
 
 
+def user_history_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Reading-history rows; the per-user documents (``readedBook``) are exported too."""
+    run = new_run_dir(spark, "user_history_pages")
+    rows = write_snapshot(_history(spark, root), f"{run}/rows")
+    sv.write_documents(sv.history_documents(rows), f"{run}/readedBook")
+    return rows
+
+
 def export_user_json(spark: SparkSession, root: str) -> DataFrame:
     """Reading-history documents, written one line per user and returned read back."""
-    docs = sv.history_documents(user_history_pages(spark, root))
+    docs = sv.history_documents(_history(spark, root))
     path = f"{new_run_dir(spark, 'export_user_json')}/readedBook"
     docs.write.parquet(path)
     written = spark.read.parquet(path)
@@ -27,14 +35,15 @@ def export_user_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_rec_pages(spark: SparkSession, root: str) -> DataFrame:
-    return sv.stored_recs_enriched(read_table(spark, root, "pred"),
+    """Stored predictions with covers; the per-user documents (``recdBooks``) are exported
+    too."""
+    rows = sv.stored_recs_enriched(read_table(spark, root, "pred"),
                                    read_table(spark, root, "book"),
                                    read_table(spark, root, "reader"))
-
-
-def stored_rec_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Recommendation-page documents, field ``recdBooks``."""
-    return sv.recommendation_documents(stored_rec_pages(spark, root))
+    run = new_run_dir(spark, "stored_rec_pages")
+    rows = write_snapshot(rows, f"{run}/rows")
+    sv.write_documents(sv.recommendation_documents(rows), f"{run}/recdBooks")
+    return rows
 
 
 def read_saved_lists(spark: SparkSession, root: str) -> DataFrame:
