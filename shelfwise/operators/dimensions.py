@@ -77,14 +77,16 @@ def backfill_user_ids(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
     When several users share the name the largest id wins; unmatched rows and rows
     without a name keep their old id. The user side is reduced to one row per name
-    before the join, so repeated names never multiply ratings.
+    before the join, so repeated names never multiply ratings. Rows without a name
+    bypass the join, so they never pile up on the one task that null keys hash to.
     """
     by_name = (users.where(F.col("user_name").isNotNull())
                .groupBy("user_name").agg(F.max("user_id").alias("_new_user_id")))
     cols = ratings.columns
-    joined = ratings.join(by_name, "user_name", "left")
-    return joined.select(*[F.coalesce(F.col("_new_user_id"), F.col("user_id")).alias("user_id")
-                           if c == "user_id" else F.col(c) for c in cols])
+    named = ratings.where(F.col("user_name").isNotNull()).join(by_name, "user_name", "left")
+    updated = named.select(*[F.coalesce(F.col("_new_user_id"), F.col("user_id")).alias(c)
+                             if c == "user_id" else F.col(c) for c in cols])
+    return updated.unionByName(ratings.where(F.col("user_name").isNull()).select(*cols))
 
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame, key: str,

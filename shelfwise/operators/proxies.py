@@ -28,12 +28,13 @@ def _trim(c):
     return F.regexp_replace(c, f"^{BLANKS}+|{BLANKS}+$", "")
 
 
-def extract_endpoints(pages: DataFrame) -> DataFrame:
+def extract_endpoints(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per well-formed ``host:port`` piece: page_id, pos, host, port.
 
     A piece needs a colon, a non-empty host and a 32-bit integer port (the text
     between the first and second colon); other pieces are skipped and the rest of
-    the page still counts. ``pos`` numbers the kept pieces of a page from 1.
+    the page still counts. ``pos`` numbers the kept pieces of a page from 1. Columns
+    named in ``keep`` are carried along from the page.
     """
     pieces = F.split(F.col("body"), PIECE_SEPARATOR, -1)
     parsed = F.transform(
@@ -42,18 +43,16 @@ def extract_endpoints(pages: DataFrame) -> DataFrame:
                            _trim(F.element_at(F.split(p, ":", -1), 2)).alias("port_text")))
     kept = F.filter(parsed, lambda e: (e["host"] != "") & e["port_text"].rlike(INTEGER_LITERAL)
                     & e["port_text"].try_cast("int").isNotNull())
-    return (pages.select("page_id", F.posexplode(kept).alias("_i", "_e"))
+    return (pages.select("page_id", *keep, F.posexplode(kept).alias("_i", "_e"))
             .select("page_id", (F.col("_i") + 1).cast("int").alias("pos"),
                     F.col("_e.host").alias("host"),
-                    F.col("_e.port_text").try_cast("int").alias("port")))
+                    F.col("_e.port_text").try_cast("int").alias("port"), *keep))
 
 
 def harvest_endpoints(pages: DataFrame, proxy: DataFrame) -> DataFrame:
     """The proxy table plus one available row per new host, with its first port seen."""
-    entries = extract_endpoints(pages).join(pages.select("page_id", "fetched_at"), "page_id")
-    incoming = entries.select(
-        "host", "port", "fetched_at", "page_id", "pos")
-    first = (incoming.groupBy("host")
+    entries = extract_endpoints(pages, keep=("fetched_at",))
+    first = (entries.groupBy("host")
              .agg(F.min_by(F.col("port"), F.struct("fetched_at", "page_id", "pos")).alias("port")))
     new_rows = first.select(
         "host", F.col("port").cast("int").alias("port"), F.lit(AVAILABLE).alias("flag"),
