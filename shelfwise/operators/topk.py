@@ -61,8 +61,8 @@ def block_top_k(q_ids, q_vecs, q_excl, c_ids, c_vecs, k, cosine=False, exclude_s
                 decimals=6):
     """Top-k of one query block against one candidate block, as three flat arrays.
 
-    Candidates are sorted by id first, so the stable sort on the negated rounded
-    score breaks ties by ascending id.
+    Candidates are sorted by id first, so among equal rounded scores the leftmost
+    columns are the smaller ids.
     """
     order = np.argsort(c_ids, kind="stable")
     c_ids, c_vecs = c_ids[order], c_vecs[order]
@@ -87,15 +87,29 @@ def block_top_k(q_ids, q_vecs, q_excl, c_ids, c_vecs, k, cosine=False, exclude_s
                 pos = np.searchsorted(c_ids, ex)
                 ok = (pos <= last) & (c_ids[np.minimum(pos, last)] == ex)
                 rounded[i, pos[ok]] = -np.inf
-    kk = len(c_ids) if k is None else min(k, len(c_ids))
-    top = np.argsort(-rounded, axis=1, kind="stable")[:, :kk]
-    rows = np.repeat(np.arange(len(q_ids)), kk)
-    cols = top.reshape(-1)
-    keep = np.isfinite(rounded[rows, cols])
-    rows, cols = rows[keep], cols[keep]
+    if k is None or k >= len(c_ids):
+        rows, cols = np.nonzero(np.isfinite(rounded))
+        return q_ids[rows], c_ids[cols], raw[rows, cols]
+    rows, cols = _best_k_cells(rounded, k)
     return q_ids[rows], c_ids[cols], raw[rows, cols]
 
 
+def _best_k_cells(rounded: np.ndarray, k: int):
+    """(row, column) of the k best finite cells of each row, ties to smaller columns.
+
+    Only the set matters (the merge step orders it), so no row is sorted: the k-th
+    value comes from ``np.partition``; every cell above it is kept, and among cells
+    equal to it the leftmost ones fill the remaining places.
+    """
+    thr = -np.partition(-rounded, k - 1, axis=1)[:, k - 1]
+    greater = rounded > thr[:, None]
+    need = k - greater.sum(axis=1)
+    equal = rounded == thr[:, None]
+    take = greater | (equal & (np.cumsum(equal, axis=1) <= need[:, None]))
+    take &= np.isfinite(rounded)
+    return np.nonzero(take)
+
+
 def _pair_scorer(k, cosine, exclude_self, decimals, with_exclude):
     def score(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if len(q) == 0 or len(c) == 0:

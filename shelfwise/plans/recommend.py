@@ -66,7 +66,7 @@ def als_implicit(spark: SparkSession, root: str) -> DataFrame:
     return fz.factor_table(fz.fit(_valid_ratings(spark, root), "publish"))
 
 
-def user_top10_with_covers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+def top_books_with_covers(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Fit the publish model on all valid ratings; every user's n books with covers."""
     model = fz.fit(_valid_ratings(spark, root), "publish")
     recs = fz.recommend_for_all_users(model, n)
