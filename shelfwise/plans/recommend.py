@@ -45,6 +45,11 @@ def holdout_rmse(model: ALSModel, test: DataFrame) -> tuple[float | None, int]:
     return row["rmse"], int(row["n"])
 
 
+def training_mse(model: ALSModel, ratings: DataFrame) -> DataFrame:
+    """Mean squared error of a fitted model on its own training ratings."""
+    return ev.mse(fz.model_predictions(model, ratings))
+
+
 def _valid_ratings(spark, root):
     return rt.valid_ratings(read_table(spark, root, "rating")).select(
         "user_id", "book_id", F.col("rating").cast("double").alias("rating"))

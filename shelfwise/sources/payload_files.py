@@ -15,8 +15,8 @@ PAYLOAD_NAME = "^([0-9]+)\\.txt$"
 
 def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(book_id, body, fetched_at)`` for every non-empty ``<integer>.txt`` file."""
-    files = (spark.read.option("wholetext", "true").option("pathGlobFilter", "*.txt")
-             .option("recursiveFileLookup", "true").text(folder))
+    files = (spark.read.option("pathGlobFilter", "*.txt")
+             .option("recursiveFileLookup", "true").text(folder, wholetext=True))
     name = F.col("_metadata.file_name")
     return (files.where(name.rlike(PAYLOAD_NAME))
             .select(F.regexp_extract(name, PAYLOAD_NAME, 1).cast("bigint").alias("book_id"),

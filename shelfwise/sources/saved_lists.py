@@ -37,7 +37,7 @@ def parse_saved_lists(lists: DataFrame) -> DataFrame:
 
 def read_saved_list_files(spark: SparkSession, path: str) -> DataFrame:
     """Saved list files as ``(list_id, body)``, the list id being the file name stem."""
-    files = spark.read.option("wholetext", "true").text(path)
+    files = spark.read.text(path, wholetext=True)
     name = F.col("_metadata.file_name")
     return files.select(
         F.regexp_extract(name, "^([0-9]+)", 1).try_cast("bigint").alias("list_id"),
