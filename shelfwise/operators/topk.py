@@ -26,9 +26,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import norm
-from shelfwise.session import ship_to_workers
-
-DEFAULT_BLOCK = 2048
+from shelfwise.session import default_parallelism, ship_to_workers
+
+# Largest block of vectors per side, and the query rows scored at once inside a block.
+MAX_BLOCK = 8192
+CHUNK_ROWS = 1024
+MIN_BLOCK = 256
+
+
+def block_counts(n_q: int, n_c: int, slots: int, max_block: int = MAX_BLOCK) -> tuple[int, int]:
+    """Blocks per side: as few as the block limit allows (each vector is copied once
+    per block of the other side), then split further, down to ``MIN_BLOCK`` vectors,
+    until there are at least two block pairs per task slot."""
+    nqb, ncb = math.ceil(n_q / max_block), math.ceil(n_c / max_block)
+    while nqb * ncb < 2 * slots:
+        if n_q / nqb >= n_c / ncb and n_q / (nqb + 1) >= MIN_BLOCK:
+            nqb += 1
+        elif n_c / (ncb + 1) >= MIN_BLOCK:
+            ncb += 1
+        elif n_q / (nqb + 1) >= MIN_BLOCK:
+            nqb += 1
+        else:
+            break
+    return max(1, nqb), max(1, ncb)
 
 
 def round_half_up(x: np.ndarray, decimals: int) -> np.ndarray:
@@ -58,22 +78,36 @@ def _matrix(features: pd.Series) -> np.ndarray:
 
 
 def block_top_k(q_ids, q_vecs, q_excl, c_ids, c_vecs, k, cosine=False, exclude_self=False,
-                decimals=6):
+                decimals=6, chunk=CHUNK_ROWS):
     """Top-k of one query block against one candidate block, as three flat arrays.
 
     Candidates are sorted by id first, so among equal rounded scores the leftmost
-    columns are the smaller ids.
+    columns are the smaller ids. Query rows are scored ``chunk`` at a time, so the
+    score matrix in memory is at most chunk x candidates.
     """
     order = np.argsort(c_ids, kind="stable")
     c_ids, c_vecs = c_ids[order], c_vecs[order]
+    c_norm = np.sqrt(np.sum(c_vecs * c_vecs, axis=1)) if cosine else None
+    out_q, out_c, out_s = [], [], []
+    for start in range(0, len(q_ids), chunk):
+        stop = min(start + chunk, len(q_ids))
+        excl = q_excl[start:stop] if q_excl is not None else None
+        a, b, v = _chunk_top_k(q_ids[start:stop], q_vecs[start:stop], excl, c_ids, c_vecs,
+                               c_norm, k, exclude_self, decimals)
+        out_q.append(a)
+        out_c.append(b)
+        out_s.append(v)
+    return np.concatenate(out_q), np.concatenate(out_c), np.concatenate(out_s)
+
+
+def _chunk_top_k(q_ids, q_vecs, q_excl, c_ids, c_vecs, c_norm, k, exclude_self, decimals):
     # Products accumulated one dimension at a time, left to right, in double.
     raw = np.zeros((len(q_ids), len(c_ids)))
     for d in range(q_vecs.shape[1]):
         raw += np.outer(q_vecs[:, d], c_vecs[:, d])
-    if cosine:
-        qn = np.sqrt(np.sum(q_vecs * q_vecs, axis=1))
-        cn = np.sqrt(np.sum(c_vecs * c_vecs, axis=1))
-        raw = raw / np.outer(qn, cn)
+    if c_norm is not None:
+        q_norm = np.sqrt(np.sum(q_vecs * q_vecs, axis=1))
+        raw = raw / np.outer(q_norm, c_norm)
     rounded = round_half_up(raw, decimals)
     last = len(c_ids) - 1
     if exclude_self:
@@ -143,7 +177,7 @@ def _replicated(vectors: DataFrame, prefix: str, own: str, own_blocks, other: st
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int | None, *, cosine: bool = False,
-          exclude_self: bool = False, decimals: int = 6, block_size: int = DEFAULT_BLOCK,
+          exclude_self: bool = False, decimals: int = 6, block_size: int = MAX_BLOCK,
           query_col: str = "query_id", cand_col: str = "book_id",
           score_col: str = "similarity", group_col: str | None = None) -> DataFrame:
     """For each query vector, the k best candidates (all of them when k is None).
@@ -153,7 +187,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int | None, *, cosine: b
     Zero vectors are dropped for cosine. Output: query, rank, candidate, score.
 
     Each query block meets each candidate block in one co-group, so a task holds at
-    most ``block_size`` vectors per side and emits at most k rows per query. With
+    most ``block_size`` vectors per side and emits at most k rows per query per
+    candidate block. With
     ``group_col``, a query meets only the candidates of its own groups (a query may
     sit in several groups), and blocks are cut within each group.
     """
@@ -171,7 +206,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int | None, *, cosine: b
         if n_q == 0 or n_c == 0:
             schema = f"{query_col} bigint, rank int, {cand_col} bigint, {score_col} double"
             return spark.createDataFrame([], schema)
-        nqb, ncb = max(1, math.ceil(n_q / block_size)), max(1, math.ceil(n_c / block_size))
+        nqb, ncb = block_counts(n_q, n_c, default_parallelism(spark), block_size)
         qv = _replicated(q, "q", "_qb", nqb, "_cb", ncb, extra)
         cv = _replicated(c, "c", "_cb", ncb, "_qb", nqb, [])
         keys = ["_qb", "_cb"]
