@@ -210,6 +210,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int | None, *, cosine: b
         qv = _replicated(q, "q", "_qb", nqb, "_cb", ncb, extra)
         cv = _replicated(c, "c", "_cb", ncb, "_qb", nqb, [])
         keys = ["_qb", "_cb"]
+        n_parts = nqb * ncb
     else:
         # One row per group with its block counts on each side.
         sizes = (q.groupBy(group_col).agg(F.count(F.lit(1)).alias("_nq"))
@@ -223,6 +224,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int | None, *, cosine: b
         cv = _replicated(cg, "c", "_cb", F.col("_ncb"), "_qb", F.col("_nqb"),
                          [group_col, "_nqb", "_ncb"])
         keys = [group_col, "_qb", "_cb"]
+        n_parts = 2 * default_parallelism(spark)
+    # Block pairs are few and small in bytes but heavy in CPU, so the partition count
+    # is set here: AQE would otherwise merge them into a handful of tasks. Both sides
+    # use the same hash partitioning, so the co-group adds no further shuffle.
+    n_parts = max(1, min(n_parts, 8 * default_parallelism(spark)))
+    qv = qv.repartition(n_parts, *keys)
+    cv = cv.repartition(n_parts, *keys)
     scored = (qv.groupBy(*keys).cogroup(cv.groupBy(*keys))
               .applyInPandas(_pair_scorer(k, cosine, exclude_self, decimals, with_exclude),
                              "qid bigint, cid bigint, raw double"))
