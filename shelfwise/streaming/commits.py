@@ -52,3 +52,18 @@ def read_latest(spark: SparkSession, store: str, name: str) -> DataFrame | None:
     if not paths or name not in paths:
         return None
     return spark.read.parquet(paths[name])
+
+
+def all_markers(spark: SparkSession, store: str) -> list[tuple[str, str]]:
+    """``(name, path)`` of every table written by every committed batch."""
+    if not path_exists(spark, f"{store}/_commits"):
+        return []
+    rows = spark.read.parquet(f"{store}/_commits").select("name", "path").collect()
+    return sorted((r["name"], r["path"]) for r in rows)
+
+
+def latest_batch(spark: SparkSession, store: str) -> int | None:
+    if not path_exists(spark, f"{store}/_commits"):
+        return None
+    value = spark.read.parquet(f"{store}/_commits").agg(F.max("batch_id")).first()[0]
+    return None if value is None else int(value)

@@ -81,7 +81,14 @@ def test_enrich_stream_equals_batch_and_resumes(spark):
     last = max(int(p.split("=")[1]) for p in os.listdir(os.path.join(store, "_commits")))
     again = spark.createDataFrame(BATCHES[2], PAYLOAD_SCHEMA)
     enrich_stream.apply_batch(spark, again, last, store, book, tag)
-    assert _sorted(commits.read_latest(spark, store, "book")) == _sorted(batch)
+    assert _sorted(enrich_stream.current_book(spark, store, book)) == _sorted(batch)
+    archive = {r.book_id for r in enrich_stream.current_archive(spark, store).collect()}
+    assert archive == {1, 3, 9}
+    quarantine = {r.book_id: r.body for r in
+                  enrich_stream.current_quarantine(spark, store).collect()}
+    assert quarantine == {2: "{}"}
+    tags = {r.name: r.id for r in commits.read_latest(spark, store, "tag").collect()}
+    assert tags == {"x": 1}
 
 
 LOG_SCHEMA = ("attempt_id bigint, ts timestamp, host string, port int, book_id bigint, "
