@@ -106,6 +106,7 @@ def train_and_publish_report(spark: SparkSession, root: str, n: int = 10,
     recs.write.mode(save_mode).parquet(f"{out_dir}/als_rating")
     metrics = _metrics(spark, {"rmse": err, "n_scored": n_scored, "n_test": n_test})
     metrics.write.mode(save_mode).parquet(f"{out_dir}/metrics")
+    valid.unpersist()
     return FitReport(final, metrics, spark.read.parquet(f"{out_dir}/als_rating"))
 
 
@@ -141,12 +142,15 @@ def similarity_model_report(spark: SparkSession, root: str) -> DataFrame:
     schema = ("n_ratings bigint, n_users bigint, n_books bigint, n_train bigint, "
               "n_test bigint, n_scored bigint, rmse double, baseline_rmse double, "
               "improvement_pct double")
+    train.unpersist()
+    test.unpersist()
     return spark.createDataFrame([tuple(row.values()) + (err, baseline, gain)], schema)
 
 
 def fit_similar_books(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """The k books closest by cosine to the most-rated train book, itself included."""
-    train, _ = _train_test_files(spark, root)
+    train, test = _train_test_files(spark, root)
+    test.unpersist()
     model = fz.fit(train, "similarity")
     query = rt.most_rated(train, "book_id")
     return topk.similar_items(fz.item_factors(model), query, k)
@@ -174,6 +178,7 @@ def explicit_model_publish_report(spark: SparkSession, root: str, n: int = 10,
     sinks.write_recs_nested(nested, f"{out_dir}/nested-json", "json")
     metrics = _metrics(spark, {"rmse": err, "n_scored": n_scored})
     metrics.write.parquet(f"{out_dir}/metrics")
+    train.unpersist()
     return FitReport(model, metrics, recs)
 
 
@@ -249,6 +254,8 @@ def grid_search_report(spark: SparkSession, root: str) -> tuple[DataFrame, ALSMo
             for i, t in enumerate(trials)]
     df = spark.createDataFrame(rows, "rank int, max_iter int, reg double, rmse double, "
                                      "n_scored bigint, best boolean")
+    train.unpersist()
+    valid.unpersist()
     return df, best_model
 
 
