@@ -7,6 +7,7 @@ tables, so they work the same on fitted and on given factors.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -17,6 +18,10 @@ from shelfwise.functions.vectors import dot
 from shelfwise.session import default_parallelism, shared_dir
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+# About this many ratings per factor block; fewer blocks cut per-iteration overhead on
+# small inputs, more blocks spread large ones over the cluster.
+RATINGS_PER_BLOCK = 100_000
+MAX_BLOCKS = 2000
 
 
 @dataclass(frozen=True)
@@ -71,15 +76,22 @@ def make_als(preset: Preset, user_col: str = "user_id", item_col: str = "book_id
 def fit(ratings: DataFrame, preset: Preset | str, blocks: int | None = None,
         user_col: str = "user_id", item_col: str = "book_id",
         rating_col: str = "rating") -> ALSModel:
-    """Validate and fit. Factor blocks follow the cluster's parallelism, and the
-    iterations are checkpointed to the shared folder so a lost executor does not
-    replay the whole lineage."""
+    """Validate and fit.
+
+    Without ``blocks``, the validated input is counted first (which also fails the job
+    on a bad row before any fitting) and gets one factor block per
+    ``RATINGS_PER_BLOCK`` ratings, at least 2 and at most the cluster's parallelism.
+    Iterations are checkpointed to the shared folder, so a lost executor does not
+    replay the whole lineage.
+    """
     if isinstance(preset, str):
         preset = PRESETS[preset]
     spark = ratings.sparkSession
     shared_dir(spark)
-    blocks = blocks or max(2, min(default_parallelism(spark), 400))
     data = validated_for_als(ratings, user_col, item_col, rating_col)
+    if not blocks:
+        wanted = math.ceil(data.count() / RATINGS_PER_BLOCK)
+        blocks = max(2, min(wanted, default_parallelism(spark), MAX_BLOCKS))
     return make_als(preset, user_col, item_col, rating_col, blocks).fit(data)
 
 
