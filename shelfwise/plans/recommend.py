@@ -171,7 +171,7 @@ def explicit_model_publish_report(spark: SparkSession, root: str, n: int = 10,
     err, n_scored = holdout_rmse(model, test)
     recs = _flat(fz.recommend_for_all_users(model, n))
     out_dir = out_dir or new_run_dir(spark, "explicit_model_publish")
-    sinks.write_recs_csv(recs, f"{out_dir}/csv", mode="overwrite")
+    sinks.write_recs_csv(recs, f"{out_dir}/csv")
     nested = fz.nest_recs(recs.select(F.col("user_id").cast("bigint").alias("user_id"), "rank",
                                       "book_id", F.col("rating").cast("double").alias("rating")))
     sinks.write_recs_nested(nested, f"{out_dir}/nested-parquet", "parquet")
