@@ -16,18 +16,20 @@ from shelfwise.session import shared_dir
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def dense_number(df: DataFrame, order_col: str, id_col: str, start: int) -> DataFrame:
+def dense_number(df: DataFrame, order_col: str, id_col: str, start: int,
+                 fixed_input: bool = False) -> DataFrame:
     """Add ``id_col`` = start, start + 1, ... in ascending order of a unique column.
 
     The input is checkpointed once to the shared folder. From that fixed input the
     range partitioning (whose bounds come from a seeded sample) and the row numbers
     inside each partition are the same every time they are computed, so the job
     that counts partitions and the one that numbers rows agree, even after a lost
-    executor.
+    executor. Pass ``fixed_input=True`` when ``df`` already reads a checkpoint or a
+    written table.
     """
     spark = df.sparkSession
     shared_dir(spark)
-    base = df.checkpoint(eager=True)
+    base = df if fixed_input else df.checkpoint(eager=True)
     n_parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1024))
     ordered = (base.repartitionByRange(n_parts, F.col(order_col))
                .sortWithinPartitions(order_col)
@@ -59,9 +61,14 @@ def extend_with_new_names(existing: DataFrame, candidates: DataFrame, *, id_col:
     ``existing`` except the id; names are matched exactly, so case, blanks and
     Unicode all count.
     """
-    new = candidates.join(existing.select(name_col).where(F.col(name_col).isNotNull())
-                          .distinct(), name_col, "left_anti")
-    numbered = dense_number(new, name_col, id_col, max_id(existing, id_col) + 1)
+    shared_dir(existing.sparkSession)
+    new = (candidates.join(existing.select(name_col).where(F.col(name_col).isNotNull())
+                           .distinct(), name_col, "left_anti")
+           .checkpoint(eager=True))
+    if new.isEmpty():
+        return existing
+    numbered = dense_number(new, name_col, id_col, max_id(existing, id_col) + 1,
+                            fixed_input=True)
     return existing.unionByName(numbered.select(*existing.columns))
 
 

@@ -253,3 +253,22 @@ def test_fetch_log_rollup(spark):
            for r in px.fetch_log_stats(log).collect()}
     assert got["h"] == (3, 2, 3, "bad", T0)
     assert got["g"] == (1, 1, 0, "x", None)
+
+
+def test_dense_numbering_across_partitions(spark):
+    names = [f"n{i:05d}" for i in range(2000)]
+    df = spark.createDataFrame([(n,) for n in reversed(names)], "name string").repartition(7)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    out = dim.dense_number(df, "name", "id", 101).collect()
+    got = sorted((r.id, r.name) for r in out)
+    assert got == [(101 + i, n) for i, n in enumerate(sorted(names))]
+
+
+def test_book_tag_bridge_exact_names(spark):
+    book = spark.createDataFrame(
+        [(1, 1, "a,b,a, c"), (2, 0, "a"), (3, 1, ""), (4, None, "b")],
+        "book_id bigint, flag int, tags string")
+    tag = spark.createDataFrame([(10, "a"), (11, "b"), (12, "c"), (13, " c"), (14, "a")],
+                                "id bigint, name string")
+    got = sorted(tuple(r) for r in cat.book_tag_bridge(book, tag).collect())
+    assert got == [(1, 10), (1, 11), (1, 13), (1, 14)]

@@ -184,3 +184,23 @@ def test_nested_and_flat_recs_round_trip(spark):
     assert back == sorted(tuple(r) for r in flat.collect())
     one = fz.recs_of_user(nested, 1).collect()
     assert [r.book_id for r in one] == [10, 11]
+
+
+def test_grouped_top_k_matches_brute_force(spark):
+    users, urows = _random_vectors(spark, 30, 3, 7)
+    items, irows = _random_vectors(spark, 40, 3, 8, id_offset=100)
+    q_groups = spark.createDataFrame([(u, g) for u in range(30) for g in (u % 3, (u + 1) % 3)
+                                      if g != 2 or u % 2 == 0], "id bigint, g bigint")
+    c_groups = spark.createDataFrame([(100 + i, i % 3) for i in range(40)], "id bigint, g bigint")
+    got = topk.top_k(users.join(q_groups, "id"), items.join(c_groups, "id"), 4, cosine=True,
+                     group_col="g", block_size=5, query_col="user_id", cand_col="book_id")
+    lists = {}
+    for r in got.orderBy("user_id", "rank").collect():
+        lists.setdefault(r.user_id, []).append(r.book_id)
+    groups = {}
+    for u, g in q_groups.collect():
+        groups.setdefault(u, set()).add(g)
+    item_group = {i: g for i, g in c_groups.collect()}
+    for u, vec in urows:
+        cands = [(i, v) for i, v in irows if item_group[i] in groups.get(u, set())]
+        assert lists.get(u, []) == _brute([(u, vec)], cands, 4, cosine=True).get(u, [])
