@@ -128,7 +128,8 @@ BASELINE_IMPROVEMENT_SQL = f"""
 WITH b AS ({MEAN_BASELINE_SQL}), r AS ({PRED_RMSE_SQL})
 SELECT b.baseline_rmse, r.rmse,
        CASE WHEN b.baseline_rmse <> 0
-            THEN round((b.baseline_rmse - r.rmse) / b.baseline_rmse * 100, 2) END
+            THEN CAST(round(CAST(CAST((b.baseline_rmse - r.rmse) / b.baseline_rmse * 100
+                                      AS VARCHAR) AS DECIMAL(38, 17)), 2) AS DOUBLE) END
            AS improvement_pct,
        b.n_test AS n_baseline, r.n AS n_model
 FROM b, r

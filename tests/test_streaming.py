@@ -108,7 +108,9 @@ def test_fetch_log_stream_equals_batch(spark):
          _attempt(3, 6, "g", "no_title")],
         [_attempt(4, 80, "h", "ok"), _attempt(2, 5, "h", "malformed", "bad"),
          _attempt(5, 30, "g", "fetch_error", "late")],
-        [_attempt(6, 70, "h", "fetch_error", None), _attempt(7, 90, "g", "ok")],
+        [_attempt(6, 70, "h", "fetch_error", None), _attempt(7, 90, "g", "ok"),
+         # Twelve days later than the newest row seen so far: still counted.
+         _attempt(8, -200, "g", "malformed", "very late")],
     ]
     for i, rows in enumerate(batches):
         _land(spark, landing, rows, LOG_SCHEMA, i)
@@ -119,4 +121,10 @@ def test_fetch_log_stream_equals_batch(spark):
     got = sorted(tuple(r) for r in out.select("host", "total", "err_total", "flag",
                                               "error_info", "time").collect())
     assert got == want
-    assert dict((r[0], r[1]) for r in got) == {"h": 4, "g": 3}
+    assert dict((r[0], r[1]) for r in got) == {"h": 4, "g": 4}
+    store = os.path.join(run, "store")
+    last = commits.latest_batch(spark, store)
+    fetch_log_stream.apply_batch(spark, spark.createDataFrame(batches[2], LOG_SCHEMA), last,
+                                 store)
+    again = sorted(tuple(r) for r in fetch_log_stream.current_rollup(spark, store).collect())
+    assert again == want
