@@ -32,6 +32,8 @@ MARK = b"IDPLANE1"
 BLOCK_IDS = 1 << 16
 PLANES = 4
 END_ID = 1
+WORD_END = "</w>"
+WORDS_PER_CALL = 10_000
 MANIFEST = ("path string, first_doc long, last_doc long, n_docs long, n_ids long")
 DOCUMENTS = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("start", T.LongType()),
                           T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
@@ -126,14 +128,25 @@ def _encoder(text: str) -> UnitEncoder:
     for tokenizer in (whole, lower):
         tokenizer.no_truncation()
         tokenizer.no_padding()
-    lower.encode_special_tokens = True  # a lower-cased unit never spells a special token
+    lower.encode_special_tokens = True  # a lower-cased word never spells a special token
     special = [t.content for t in whole.get_added_tokens_decoder().values()]
-
-    def units(items: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes()
-                for x in lower.encode_batch_fast(items, add_special_tokens=False)]
-
-    return UnitEncoder(special, units, lambda text: np.array(
+    vocabulary = whole.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Many words in one call; the last token of each word shows where it ends."""
+        found: list[bytes] = []
+        for at in range(0, len(words), WORDS_PER_CALL):
+            joined = " ".join(words[at:at + WORDS_PER_CALL])
+            ids = np.array(lower.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for stop in ((np.flatnonzero(ends[ids]) + 1) * PLANES).tolist():
+                found.append(data[start:stop])
+                start = stop
+        return found
+
+    return UnitEncoder(special, encode_words, lambda text: np.array(
         whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes())
 
 

@@ -10,7 +10,6 @@ however many words pass through it. A word's ids follow from the last tokens on
 from __future__ import annotations
 
 import functools
-import itertools
 import json
 import re
 
@@ -22,13 +21,10 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm.word_units import UnitEncoder, tokenizer_json
 
-WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 END = "</w>"
 #: Added to the code point of a word's last symbol, so that every symbol is one character.
 LAST = 0x10000
 TOKEN = ""
-#: Bounds the memory of a worker's word table; a full table starts anew, results stay the same.
-REMEMBERED_WORDS = 800_000
 
 
 def byte_symbols() -> list[str]:
@@ -63,7 +59,6 @@ class TrieBpe:
             self.rank[left, right] = rank
             self.parts.setdefault(left + right, (left, right, rank))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.known: dict[str, bytes] = {}
         self.apart: dict[tuple[int, int], bool] = {}
         names = {i: token for token, i in spec["model"]["vocab"].items()} \
             | {i: token for token, i in self.special.items()}
@@ -141,15 +136,6 @@ class TrieBpe:
                     stack.append((depth + 1, symbol, below))
         return found
 
-    def encode_units(self, units: list[str]) -> list[bytes]:
-        split = [WORD.findall(unit) for unit in units]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = set(itertools.chain.from_iterable(split)).difference(self.known)
-        self.known.update((word, np.array(ids, "<u4").tobytes())
-                          for word, ids in self.encode_words(list(new)).items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
     def encode_text(self, text: str) -> bytes:
         """Ids under the tokenizer's own normalization and splitting, for unusual texts."""
         pieces = re.split("(" + "|".join(map(re.escape, self.special)) + ")", text) \
@@ -177,7 +163,12 @@ class TrieBpe:
 def _loaded(text: str) -> tuple[TrieBpe, UnitEncoder]:
     """Kept by each Python worker for all its tasks."""
     bpe = TrieBpe(text)
-    return bpe, UnitEncoder(bpe.special, bpe.encode_units, bpe.encode_text)
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        ids = bpe.encode_words(words)
+        return [np.array(ids[word], "<u4").tobytes() for word in words]
+
+    return bpe, UnitEncoder(bpe.special, encode_words, bpe.encode_text)
 
 
 def encode(docs: DataFrame, tokenizer: str | None = None, text: str = "text",

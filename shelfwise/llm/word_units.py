@@ -9,6 +9,7 @@ tokenizer's own rules.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 from collections.abc import Callable, Iterable
@@ -31,20 +32,25 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
+#: The words of a lower-case text, as the tokenizer splits it.
+WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+
+
 class UnitEncoder:
     """Turns texts into ids as little-endian unsigned 32-bit integers.
 
-    ``encode_units`` gives the id bytes of lower-case units, ``encode_text`` those of a
-    whole text under the tokenizer's full rules. ``remembered`` bounds the memory of the
-    unit table: when it is full, the table starts anew, which never changes a result.
+    ``encode_words`` gives the id bytes of distinct lower-case words, ``encode_text`` those
+    of a whole text under the tokenizer's full rules. The two limits bound the memory of
+    the tables: a full table starts anew, which never changes a result.
     """
 
-    def __init__(self, special: Iterable[str], encode_units: Callable[[list[str]], list[bytes]],
-                 encode_text: Callable[[str], bytes], remembered: int = 400_000):
+    def __init__(self, special: Iterable[str], encode_words: Callable[[list[str]], list[bytes]],
+                 encode_text: Callable[[str], bytes], most_units: int = 300_000, most_words: int = 900_000):
         self.special = tuple(special)
-        self.encode_units, self.encode_text = encode_units, encode_text
-        self.remembered = remembered
-        self.table: dict[str, bytes] = {}
+        self.encode_words, self.encode_text = encode_words, encode_text
+        self.most_units, self.most_words = most_units, most_words
+        self.units: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def is_plain(self, text: str) -> bool:
         return ((text.isascii() and text.isprintable()) or PLAIN.fullmatch(text) is not None) \
@@ -61,13 +67,21 @@ class UnitEncoder:
         return out
 
     def _encode_slice(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.table) > self.remembered:
-            self.table.clear()
+        if len(self.units) > self.most_units:
+            self.units.clear()
         split = [text.lower().split() if text and self.is_plain(text) else None for text in texts]
-        new = set().union(*filter(None, split)).difference(self.table)
-        if new:
-            new = sorted(new)
-            self.table.update(zip(new, self.encode_units(new)))
-        return [b"".join(map(self.table.__getitem__, units)) if units is not None
+        self._learn(list(set().union(*filter(None, split)).difference(self.units)))
+        return [b"".join(map(self.units.__getitem__, units)) if units is not None
                 else self.encode_text(text) if text else b""
                 for text, units in zip(texts, split)]
+
+    def _learn(self, units: list[str]) -> None:
+        if len(self.words) > self.most_words:
+            self.words.clear()
+        split = list(map(WORD.findall, units))
+        new = list(set(itertools.chain.from_iterable(split)).difference(self.words))
+        if new:
+            self.words.update(zip(new, self.encode_words(new)))
+        word = self.words.__getitem__
+        self.units.update((unit, word(words[0]) if len(words) == 1 else b"".join(map(word, words)))
+                          for unit, words in zip(units, split))
