@@ -30,6 +30,10 @@ TAG_TYPE = T.StructType([T.StructField("count", T.StringType()),
 SERIES_TYPE = T.StructType([T.StructField("id", T.StringType()),
                             T.StructField("title", T.StringType())])
 
+END = "#end"
+# A number outside strings, after everything since the number before it.
+NUMBER = r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 # Typed document columns, in output order.
 DOCUMENT_FIELDS = [
     ("title", T.StringType()), ("origin_title", T.StringType()), ("alt_title", T.StringType()),
@@ -64,10 +68,21 @@ def _is_scalar_or_null(kind: Column) -> Column:
 
 
 def parse_variant(body) -> Column:
-    """The body as a VARIANT when it is one JSON object, else null."""
+    """The body as a VARIANT when it is one JSON object, else null.
+
+    The parser stops after the first value. So the body is parsed as the first element of a
+    list that ends with a marker, which shows whether any text follows the object.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    looks_like_object = body.rlike("^[ \\t\\r\\n]*\\{") & body.rlike("\\}[ \\t\\r\\n]*$")
-    return F.when(looks_like_object, F.try_parse_json(body))
+    listed = F.when(body.rlike("^[ \\t\\r\\n]*\\{"), F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]'))))
+    alone = F.try_variant_get(listed, "$[1]", "string").eqNullSafe(END) & F.variant_get(
+        listed, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
+
+
+def quote_numbers(body: Column) -> Column:
+    """JSON text with its numbers turned into strings, which keeps them as they are written."""
+    return F.regexp_replace(body, NUMBER, '$1"$2"')
 
 
 def shape_ok(v: Column) -> Column:

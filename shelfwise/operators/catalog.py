@@ -32,7 +32,9 @@ def _parsed_variant(payloads: DataFrame) -> DataFrame:
 
     Parsing is CPU-heavy per row, so an input with fewer partitions than cores is
     spread over all of them first; large inputs already have many partitions.
+    Documents may repeat a key, of which the last one counts.
     """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spread_for_cpu(payloads).withColumn("_doc", pj.parse_variant(F.col("body")))
 
 
@@ -43,8 +45,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     labelled = doc.withColumn("outcome", pj.outcome(F.col("body"), F.col("_doc")))
     corrupt = F.col("outcome") == pj.MALFORMED
     no_fields = corrupt | F.col("body").isNull()
-    return labelled.select(*keep, "body", "outcome", corrupt.alias("corrupt"),
-                           *pj.document_columns(F.col("_doc"), no_fields))
+    exact = labelled.withColumn("_exact", F.try_parse_json(pj.quote_numbers(F.col("body"))))
+    return exact.select(*keep, "body", "outcome", corrupt.alias("corrupt"),
+                        *pj.document_columns(F.col("_exact"), no_fields))
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:

@@ -11,29 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.session import shared_dir
+from shelfwise.session import new_run_dir, shared_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def dense_number(df: DataFrame, order_col: str, id_col: str, start: int,
-                 fixed_input: bool = False) -> DataFrame:
+def dense_number(df: DataFrame, order_col: str, id_col: str, start: int) -> DataFrame:
     """Add ``id_col`` = start, start + 1, ... in ascending order of a unique column.
 
-    The input is checkpointed once to the shared folder. From that fixed input the
-    range partitioning (whose bounds come from a seeded sample) and the row numbers
-    inside each partition are the same every time they are computed, so the job
-    that counts partitions and the one that numbers rows agree, even after a lost
-    executor. Pass ``fixed_input=True`` when ``df`` already reads a checkpoint or a
-    written table.
+    The range-partitioned, sorted rows are stored once in the shared folder together with
+    their row numbers. Partition sizes and ids both come from that copy: partitioning the
+    input a second time could draw other bounds and so repeat or skip ids.
     """
     spark = df.sparkSession
-    shared_dir(spark)
-    base = df if fixed_input else df.checkpoint(eager=True)
-    n_parts = max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1024))
-    ordered = (base.repartitionByRange(n_parts, F.col(order_col))
-               .sortWithinPartitions(order_col)
-               .withColumn("_mono", F.monotonically_increasing_id()))
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = new_run_dir(spark, "dense-numbers")
+    (df.repartitionByRange(n_parts, F.col(order_col))
+     .sortWithinPartitions(order_col)
+     .withColumn("_mono", F.monotonically_increasing_id()).write.parquet(path))
+    ordered = spark.read.parquet(path)
     with_part = ordered.withColumn("_part", F.shiftright("_mono", _LOCAL_BITS))
     sizes = with_part.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the running total is a tiny single-partition window.
@@ -67,8 +63,7 @@ def extend_with_new_names(existing: DataFrame, candidates: DataFrame, *, id_col:
            .checkpoint(eager=True))
     if new.isEmpty():
         return existing
-    numbered = dense_number(new, name_col, id_col, max_id(existing, id_col) + 1,
-                            fixed_input=True)
+    numbered = dense_number(new, name_col, id_col, max_id(existing, id_col) + 1)
     return existing.unionByName(numbered.select(*existing.columns))
 
 

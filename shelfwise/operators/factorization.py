@@ -7,7 +7,6 @@ tables, so they work the same on fitted and on given factors.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -15,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import dot
-from shelfwise.session import default_parallelism, shared_dir
+from shelfwise.session import shared_dir
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 # About this many ratings per factor block; fewer blocks cut per-iteration overhead on
 # small inputs, more blocks spread large ones over the cluster.
-RATINGS_PER_BLOCK = 100_000
-MAX_BLOCKS = 2000
+#: Factor blocks per side. Every block is seeded by itself, so another number gives another
+#: model; large clusters should set a larger one and keep it.
+BLOCKS = 10
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def validated_for_als(ratings: DataFrame, user_col: str = "user_id", item_col: s
 
 
 def make_als(preset: Preset, user_col: str = "user_id", item_col: str = "book_id",
-             rating_col: str = "rating", blocks: int | None = None) -> ALS:
+             rating_col: str = "rating", blocks: int = BLOCKS) -> ALS:
     return ALS(rank=preset.rank, maxIter=preset.max_iter, regParam=preset.reg,
                implicitPrefs=preset.implicit, alpha=preset.alpha, seed=preset.seed,
                userCol=user_col, itemCol=item_col, ratingCol=rating_col,
@@ -73,14 +73,12 @@ def make_als(preset: Preset, user_col: str = "user_id", item_col: str = "book_id
                checkpointInterval=5, coldStartStrategy="drop")
 
 
-def fit(ratings: DataFrame, preset: Preset | str, blocks: int | None = None,
+def fit(ratings: DataFrame, preset: Preset | str, blocks: int = BLOCKS,
         user_col: str = "user_id", item_col: str = "book_id",
         rating_col: str = "rating") -> ALSModel:
     """Validate and fit.
 
-    Without ``blocks``, the validated input is counted first (which also fails the job
-    on a bad row before any fitting) and gets one factor block per
-    ``RATINGS_PER_BLOCK`` ratings, at least 2 and at most the cluster's parallelism.
+    The model depends on the ratings, the preset and ``blocks``, not on the cluster.
     Iterations are checkpointed to the shared folder, so a lost executor does not
     replay the whole lineage.
     """
@@ -89,9 +87,6 @@ def fit(ratings: DataFrame, preset: Preset | str, blocks: int | None = None,
     spark = ratings.sparkSession
     shared_dir(spark)
     data = validated_for_als(ratings, user_col, item_col, rating_col)
-    if not blocks:
-        wanted = math.ceil(data.count() / RATINGS_PER_BLOCK)
-        blocks = max(2, min(wanted, default_parallelism(spark), MAX_BLOCKS))
     return make_als(preset, user_col, item_col, rating_col, blocks).fit(data)
 
 

@@ -2,10 +2,9 @@
 
 Book vectors are clustered into about sqrt(n) cells with Spark ML's KMeans (cosine
 distance), so fitting, probing and searching each cost about n^1.5 instead of the
-n^2 of an exact search. A query probes its nearest cells, adding cells in order
-until they hold at least ``min_candidates`` books (or ``max_probes`` is reached).
-It is then scored exactly, with the blocked kernel, against the books of those cells
-only. The work per query falls from all books to a few cells. Similarities are exact
+n^2 of an exact search. A query probes a fixed number of nearest cells, however many
+books they hold, and is scored exactly, with the blocked kernel, against their books
+only. A query whose cells hold too few books is scored against all books. The work per query falls from all books to a few cells. Similarities are exact
 for the books returned; only books in cells that were not probed can be missed.
 """
 
@@ -15,7 +14,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import norm
@@ -45,8 +44,8 @@ def cells(items: DataFrame, n_cells: int | None = None, seed: int = 2, max_iter:
 
 
 def approx_similar_items(items: DataFrame, query_ids: DataFrame, k: int = 10,
-                         n_cells: int | None = None, min_candidates: int = 200,
-                         max_probes: int = 32, decimals: int = 6, seed: int = 2) -> DataFrame:
+                         n_cells: int | None = None, n_probes: int = 16,
+                         decimals: int = 6, seed: int = 2) -> DataFrame:
     """Up to k other books per query book by cosine, found in the nearest cells."""
     spark = items.sparkSession
     model, assigned = cells(items, n_cells, seed)
@@ -55,14 +54,15 @@ def approx_similar_items(items: DataFrame, query_ids: DataFrame, k: int = 10,
     ids = query_ids.select(F.col("book_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     queries = assigned.join(ids, "id", "left_semi").select("id", "features")
     cell_sizes = assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("_size"))
-    probes = (top_k(queries, centroids, max_probes, cosine=True, query_col="id",
+    probes = (top_k(queries, centroids, n_probes, cosine=True, query_col="id",
                     cand_col="cell", score_col="_sim", decimals=12)
-              .join(cell_sizes, "cell"))
-    # At most max_probes rows per query reach this window.
-    before = F.coalesce(F.sum("_size").over(
-        Window.partitionBy("id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0))
-    chosen = probes.withColumn("_before", before).where(
-        (F.col("rank") == 1) | (F.col("_before") < min_candidates)).select("id", "cell")
-    return top_k(queries.join(chosen, "id"), assigned, k, cosine=True, exclude_self=True,
-                 decimals=decimals, group_col="cell")
+              .join(cell_sizes, "cell").select("id", "cell", "_size").checkpoint(eager=True))
+    found = top_k(queries.join(probes.select("id", "cell"), "id"), assigned, k, cosine=True,
+                  exclude_self=True, decimals=decimals, group_col="cell")
+    short = probes.groupBy("id").agg(F.sum("_size").alias("_held")).where(F.col("_held") <= k)
+    if short.isEmpty():
+        return found
+    rest = top_k(queries.join(short, "id", "left_semi"), assigned.select("id", "features"), k,
+                 cosine=True, exclude_self=True, decimals=decimals)
+    return found.join(short.select(F.col("id").alias(found.columns[0])), found.columns[0],
+                      "left_anti").unionByName(rest)

@@ -7,6 +7,7 @@ cluster; only scalar metrics reach the driver, where they become one-row tables.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,7 +23,7 @@ from shelfwise.operators.factorization import PRESETS, Preset
 from shelfwise.session import new_run_dir
 from shelfwise.sources import rating_lines as rl
 from shelfwise.sources import sinks
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, write_snapshot
 
 
 @dataclass
@@ -88,8 +89,9 @@ def train_and_publish_report(spark: SparkSession, root: str, n: int = 10,
                              save_mode: str = "append") -> FitReport:
     """Nightly job: hold out 20%, fit, report error, refit on all, publish top n.
 
-    The published lists are appended to the recommendation table under ``out_dir``
-    with an explicit save mode; a failed write fails the job.
+    The published lists are appended to the recommendation table under ``out_dir``, in a
+    partition named by the run, and only this run's lists are returned. Input lines that
+    were set aside are stored beside them with their reason.
     """
     lines = read_table(spark, root, "rating_line")
     valid = rl.read_ratings_csv(lines, mode).select("user_id", "book_id", "rating")
@@ -103,11 +105,16 @@ def train_and_publish_report(spark: SparkSession, root: str, n: int = 10,
     final = fz.fit(valid, preset)
     recs = _flat(fz.recommend_for_all_users(final, n))
     out_dir = out_dir or new_run_dir(spark, "train_and_publish")
-    recs.write.mode(save_mode).parquet(f"{out_dir}/als_rating")
+    run_id = uuid.uuid4().hex
+    stored = lambda df, name: df.withColumn("run_id", F.lit(run_id)).write.mode(save_mode).partitionBy(
+        "run_id").parquet(f"{out_dir}/{name}")
+    stored(recs, "als_rating")
+    stored(rl.rating_line_rejects(lines), "rejects")
     metrics = _metrics(spark, {"rmse": err, "n_scored": n_scored, "n_test": n_test})
     metrics.write.mode(save_mode).parquet(f"{out_dir}/metrics")
     valid.unpersist()
-    return FitReport(final, metrics, spark.read.parquet(f"{out_dir}/als_rating"))
+    published = spark.read.parquet(f"{out_dir}/als_rating").where(F.col("run_id") == run_id).drop("run_id")
+    return FitReport(final, metrics, published)
 
 
 def train_and_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -164,13 +171,16 @@ def _dat_split(spark, root):
 
 def explicit_model_publish_report(spark: SparkSession, root: str, n: int = 10,
                                   out_dir: str | None = None) -> FitReport:
-    """Fit the wide explicit model on 80%, report error, write every user's top n."""
+    """Fit the wide explicit model on 80%, report error, write every user's top n.
+
+    Each run writes to a folder of its own below ``out_dir``, so a run can be repeated.
+    """
     train, test = _dat_split(spark, root)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = fz.fit(train, "explicit_wide")
     err, n_scored = holdout_rmse(model, test)
-    recs = _flat(fz.recommend_for_all_users(model, n))
-    out_dir = out_dir or new_run_dir(spark, "explicit_model_publish")
+    out_dir = f"{out_dir}/run-{uuid.uuid4().hex}" if out_dir else new_run_dir(spark, "explicit_model_publish")
+    recs = write_snapshot(_flat(fz.recommend_for_all_users(model, n)), f"{out_dir}/lists")
     sinks.write_recs_csv(recs, f"{out_dir}/csv")
     nested = fz.nest_recs(recs.select(F.col("user_id").cast("bigint").alias("user_id"), "rank",
                                       "book_id", F.col("rating").cast("double").alias("rating")))

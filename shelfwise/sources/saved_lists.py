@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import bigint_or_null, double_or_null, trim_blanks
+from shelfwise.functions.text import bigint_or_null, trim_blanks
+
+
+# A decimal number with an optional exponent, as small scores are often written.
+SCORE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def _entry(line):
@@ -19,7 +23,8 @@ def _entry(line):
     bracketed = line.startswith("[") | line.startswith("(")
     inner = F.split(F.regexp_replace(line, "[\\[\\]()]", ""), ",", -1)
     bracket_id = trim_blanks(F.get(inner, 0))
-    bracket_score = double_or_null(trim_blanks(F.get(inner, 1)))
+    written = trim_blanks(F.get(inner, 1))
+    bracket_score = F.when(written.rlike(SCORE), written.try_cast("double"))
     book_id = (F.when(line.contains(":"), bigint_or_null(after_colon))
                .when(bracketed, bigint_or_null(bracket_id)))
     score = F.when(~line.contains(":") & bracketed, bracket_score)

@@ -4,7 +4,8 @@
 Every attempt at a batch writes its tables under fresh paths named by the batch id;
 the marker ``_commits/batch=<id>`` is written last and names those paths. A batch
 whose marker exists is skipped when delivered again, and readers only follow
-markers, so a half-written attempt is never seen.
+markers, so a half-written attempt is never seen. A marker is a single file that appears
+at once. Where a writer died before that, the next attempt simply adds its own.
 """
 
 from __future__ import annotations
@@ -21,8 +22,17 @@ def marker_path(store: str, batch_id: int) -> str:
     return f"{store}/_commits/batch={batch_id:012d}"
 
 
+def markers(spark: SparkSession, store: str) -> DataFrame:
+    """``batch_id, name, path`` of every committed table, one row per batch and name."""
+    schema = "batch_id bigint, name string, path string"
+    if not path_exists(spark, f"{store}/_commits"):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{store}/_commits")
+    return stored.groupBy("batch_id", "name").agg(F.max("path").alias("path"))
+
+
 def is_committed(spark: SparkSession, store: str, batch_id: int) -> bool:
-    return path_exists(spark, f"{marker_path(store, batch_id)}/_SUCCESS")
+    return not markers(spark, store).where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def attempt_path(store: str, table: str, batch_id: int) -> str:
@@ -32,19 +42,16 @@ def attempt_path(store: str, table: str, batch_id: int) -> str:
 def commit(spark: SparkSession, store: str, batch_id: int, paths: dict[str, str]) -> None:
     rows = [(batch_id, name, path) for name, path in sorted(paths.items())]
     (spark.createDataFrame(rows, "batch_id bigint, name string, path string")
-     .coalesce(1).write.mode("errorifexists").parquet(marker_path(store, batch_id)))
+     .coalesce(1).write.mode("append").parquet(marker_path(store, batch_id)))
 
 
 def latest_paths(spark: SparkSession, store: str) -> dict[str, str] | None:
     """Paths named by the newest commit marker, or None before the first commit."""
-    if not path_exists(spark, f"{store}/_commits"):
-        return None
-    markers = spark.read.parquet(f"{store}/_commits")
-    newest = markers.agg(F.max("batch_id")).first()[0]
+    newest = latest_batch(spark, store)
     if newest is None:
         return None
     return {r["name"]: r["path"] for r in
-            markers.where(F.col("batch_id") == newest).select("name", "path").collect()}
+            markers(spark, store).where(F.col("batch_id") == newest).collect()}
 
 
 def read_latest(spark: SparkSession, store: str, name: str) -> DataFrame | None:
@@ -56,14 +63,9 @@ def read_latest(spark: SparkSession, store: str, name: str) -> DataFrame | None:
 
 def all_markers(spark: SparkSession, store: str) -> list[tuple[str, str]]:
     """``(name, path)`` of every table written by every committed batch."""
-    if not path_exists(spark, f"{store}/_commits"):
-        return []
-    rows = spark.read.parquet(f"{store}/_commits").select("name", "path").collect()
-    return sorted((r["name"], r["path"]) for r in rows)
+    return sorted((r["name"], r["path"]) for r in markers(spark, store).collect())
 
 
 def latest_batch(spark: SparkSession, store: str) -> int | None:
-    if not path_exists(spark, f"{store}/_commits"):
-        return None
-    value = spark.read.parquet(f"{store}/_commits").agg(F.max("batch_id")).first()[0]
+    value = markers(spark, store).agg(F.max("batch_id")).first()[0]
     return None if value is None else int(value)
