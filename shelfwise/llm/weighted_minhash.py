@@ -8,8 +8,7 @@ Linked texts form one group.
 
 Document frequencies are counted over the whole corpus in a fixed number of hash buckets,
 so the table that every task needs never grows. Within a band, texts are first compared
-with one leader, which joins a large group of copies in as many comparisons as it has
-members. Only texts that still lie in different groups are then compared with each other.
+with a few leaders, which joins a large group of copies in a few comparisons per member. Only texts that still lie in different groups are then compared with each other.
 """
 
 from __future__ import annotations
@@ -31,7 +30,10 @@ DRAWS = BANDS * ROWS
 #: Texts of similarity 0.8 share 38 of 48 draws on average; fewer than 25 occur once in a
 #: hundred thousand pairs, and at least one band agrees for 998 of 1000 of them.
 LEAST_SHARED = 25
-STAR_TURNS = 3
+#: Texts of every band that all its others are compared with, before any other pairs.
+LEADERS = 3
+#: Shingles drawn from at once; their variates fit into a core's cache.
+BLOCK = 512
 
 
 def _random_tables() -> dict[str, np.ndarray]:
@@ -95,12 +97,18 @@ def draw(distinct: np.ndarray, weight: np.ndarray) -> np.ndarray:
     out = np.empty(DRAWS, "u8")
     log_weight = np.log(weight).astype("f4")
     best = np.full(DRAWS, np.inf, "f4")
-    for at in range(0, len(distinct), 4096):
-        part = distinct[at:at + 4096]
+    for at in range(0, len(distinct), BLOCK):
+        part = distinct[at:at + BLOCK]
         first, second = (part * factor >> np.uint32(16) for factor in TABLES["factors"])
-        r = TABLES["r"][first]
-        level = np.floor(log_weight[at:at + 4096] / r + TABLES["beta"][first])
-        value = TABLES["log_c"][second] - r * (level - TABLES["beta"][first] + 1)
+        r, beta = TABLES["r"].take(first), TABLES["beta"].take(first)
+        level = log_weight[at:at + BLOCK] / r
+        level += beta
+        np.floor(level, out=level)
+        beta -= level
+        beta -= 1
+        beta *= r
+        beta += TABLES["log_c"].take(second)
+        value = beta
         chosen = value.argmin(axis=1)
         rows = np.arange(DRAWS)
         better = value[rows, chosen] < best
@@ -123,38 +131,38 @@ def similarity(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
     return float(max(shared / (wx.sum() + wy.sum() - shared), len(i) / (len(x) + len(y) - len(i))))
 
 
-def inverse_frequencies(texts: DataFrame) -> np.ndarray:
-    """Smoothed IDF per hash bucket over every text of the ``text`` column."""
+def inverse_frequencies(shingled: DataFrame) -> np.ndarray:
+    """Smoothed IDF per hash bucket over every row of the ``shingles`` column."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler, counts, total = Shingler(), np.zeros(1 << BUCKET_BITS, "i8"), 0
+        counts, total = np.zeros(1 << BUCKET_BITS, "i8"), 0
         for batch in batches:
-            for text in batch["text"]:
-                counts[np.unique(bucket(shingler(text)))] += 1
+            for shingles in batch["shingles"]:
+                rising = bucket(np.frombuffer(shingles, "u4"))
+                counts[rising[np.flatnonzero(np.diff(rising, prepend=-1))]] += 1
                 total += 1
         filled = np.flatnonzero(counts)
         yield pd.DataFrame({"bucket": [-1, *filled], "count": [total, *counts[filled]]})
 
-    counts = texts.select("text").mapInPandas(count, "bucket long, count long").groupBy("bucket").agg(
+    counts = shingled.select("shingles").mapInPandas(count, "bucket long, count long").groupBy("bucket").agg(
         F.sum("count").alias("count")).toPandas()
     table = np.zeros((1 << BUCKET_BITS) + 1)
     table[counts["bucket"]] = counts["count"]  # the total is stored under -1, the last place
     return 1 + np.log((1 + table[-1]) / (1 + table[:-1]))
 
 
-def _signatures(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(idf)
+def _signatures(shingled: DataFrame, idf: np.ndarray) -> DataFrame:
+    shared = shingled.sparkSession.sparkContext.broadcast(idf)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler()
         for batch in batches:
-            draws = [draw(*weights(shingler(text), shared.value)) for text in batch["text"]]
+            draws = [draw(*weights(np.frombuffer(x, "u4"), shared.value)) for x in batch["shingles"]]
             bands = [np.bitwise_xor.reduce(d.reshape(BANDS, ROWS) * np.arange(1, 2 * ROWS, 2, dtype="u8"), axis=1)
                      + np.arange(BANDS, dtype="u8") for d in draws]
             yield pd.DataFrame({"id": batch["id"], "key": batch["key"], "bands": [b.view("i8") for b in bands],
                                 "draws": [(d & np.uint64(0x7FFFFFFF)).astype("i4") for d in draws]})
 
-    return texts.mapInPandas(sign, "id long, key string, bands array<long>, draws array<int>")
+    return shingled.mapInPandas(sign, "id long, key string, bands array<long>, draws array<int>")
 
 
 def _shared_draws(a: str, b: str) -> Column:
@@ -174,8 +182,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_column: str = "doc_i
     store = lambda table, name: (table.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
     ids = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     texts = ids.where(F.col("id").isNotNull() & F.col("text").rlike(r"\S"))
-    idf = inverse_frequencies(texts)
-    signed = store(_signatures(texts.select("id", "text", F.md5("text").alias("key")), idf), "signed")
+    shingled = store(_shingles(texts.select("id", "text", F.md5("text").alias("key"))), "shingles")
+    idf = inverse_frequencies(shingled)
+    signed = store(_signatures(shingled, idf), "signed")
     first = store(signed.groupBy("key").agg(F.min("id").alias("first")), "first")
     distinct = signed.join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
 
@@ -184,22 +193,15 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_column: str = "doc_i
     members = store(members.join(full, "band"), "members")
     wanted = members.select("id").distinct()
     draws = store(distinct.select("id", "draws").dropDuplicates(["id"]).join(wanted, "id"), "draws")
-    shingles = store(_shingles(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"])), "shingles")
-
-    links, groups = None, members.select("id", F.col("id").alias("root")).limit(0)
-    turn = 0
-    while True:
-        apart = store(_groups_apart(members, groups), f"apart{turn}")
-        if apart.isEmpty():
-            break
-        closing = turn >= STAR_TURNS
-        pairs = _cross_pairs(apart, draws) if closing else _leader_pairs(apart, draws, turn)
-        new = store(_verified(pairs, shingles, idf, least), f"links{turn}")
-        links = new if links is None else links.unionAll(new)
-        groups = store(components(links).withColumnRenamed("node", "id"), f"groups{turn}")
-        turn += 1
-        if closing:
-            break
+    shingles = store(shingled.select("id", "shingles").join(wanted, "id", "left_semi").dropDuplicates(["id"]),
+                     "compared")
+
+    links = store(_verified(_leader_pairs(members, draws), shingles, idf, least), "leader-links")
+    groups = store(components(links).withColumnRenamed("node", "id"), "leader-groups")
+    apart = store(_groups_apart(members, groups), "apart")
+    more = store(_verified(_cross_pairs(apart, draws), shingles, idf, least), "other-links")
+    if not more.isEmpty():
+        groups = store(components(links.unionAll(more)).withColumnRenamed("node", "id"), "groups")
     grouped = first.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "key", F.coalesce("root", "first").alias("group_id"))
     grouped = store(grouped, "grouped")
@@ -213,9 +215,10 @@ def _shingles(texts: DataFrame) -> DataFrame:
     def hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler()
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "shingles": [shingler(t).tobytes() for t in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "key": batch["key"],
+                                "shingles": [shingler(t).tobytes() for t in batch["text"]]})
 
-    return texts.select("id", "text").mapInPandas(hashes, "id long, shingles binary")
+    return texts.mapInPandas(hashes, "id long, key string, shingles binary")
 
 
 def _groups_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
@@ -225,12 +228,13 @@ def _groups_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     return labelled.join(mixed.select("band"), "band")
 
 
-def _leader_pairs(apart: DataFrame, draws: DataFrame, turn: int) -> DataFrame:
-    """Every member with the leader of its band: first the smallest id, later any other."""
-    order = F.col("id") if turn == 0 else F.xxhash64("id", "band", F.lit(turn))
-    leaders = apart.groupBy("band").agg(F.min_by(F.struct("id", "root"), order).alias("leader"))
-    pairs = (apart.join(leaders, "band").where(F.col("root") != F.col("leader.root"))
-             .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct())
+def _leader_pairs(members: DataFrame, draws: DataFrame) -> DataFrame:
+    """Every member with the leaders of its band: the smallest id, and others by hashed id."""
+    leaders = members.groupBy("band").agg(F.array_distinct(F.array(F.min("id"), *[
+        F.min_by("id", F.xxhash64("id", F.lit(turn))) for turn in range(1, LEADERS)])).alias("leaders"))
+    pairs = (members.join(leaders, "band").select("id", F.explode("leaders").alias("leader"))
+             .where("id != leader")
+             .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct())
     return (pairs.join(draws.select(F.col("id").alias("a"), F.col("draws").alias("of_a")), "a")
             .join(draws.select(F.col("id").alias("b"), F.col("draws").alias("of_b")), "b")
             .where(_shared_draws("of_a", "of_b") >= LEAST_SHARED).select("a", "b"))
