@@ -14,24 +14,26 @@ def _star(edges: DataFrame, least: DataFrame) -> DataFrame:
     return linked.select(F.col("v").alias("u"), F.col("least").alias("v"))
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has one only, which has none itself."""
+    ends = edges.select("u", F.lit(0).alias("below")).unionAll(edges.select("v", F.lit(1)))
+    mixed = ends.groupBy("u").agg(F.count_if(F.col("below") == 0).alias("up"), F.max("below").alias("below"))
+    return mixed.where("up > 1 or (up = 1 and below = 1)").isEmpty()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node, root`` for every node of the ``u, v`` edges; the root is the least of its component.
 
-    Two steps alternate until nothing changes: every node hands its larger neighbours, then
-    its smaller ones and itself, to the least node it knows. Each turn is a stored table.
+    Two steps alternate until all nodes hang on their roots: every node hands its larger
+    neighbours, then its smaller ones and itself, to the least node it knows. Each turn is
+    a stored table.
     """
     spark = edges.sparkSession
     folder, turn = new_run_dir(spark, "components"), 0
     (edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
      .where("u != v").distinct().write.parquet(f"{folder}/0"))
-    mark = None
-    while True:
-        now = spark.read.parquet(f"{folder}/{turn}")
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if seen == mark:
-            return now.select(F.col("u").alias("node"), F.col("v").alias("root")).unionAll(
-                now.select("v", "v").distinct())
-        mark, turn = seen, turn + 1
+    while not _settled(now := spark.read.parquet(f"{folder}/{turn}")):
+        turn += 1
         both = now.unionAll(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("least"))
         large = _star(both.where("v > u"), least).where("u != v").distinct()
@@ -40,3 +42,4 @@ def components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("u").agg(F.min("v").alias("least"))
         small = _star(large, least).unionAll(least.select("u", F.col("least").alias("v")))
         small.where("u != v").distinct().write.parquet(f"{folder}/{turn}")
+    return now.select(F.col("u").alias("node"), F.col("v").alias("root")).unionAll(now.select("v", "v").distinct())

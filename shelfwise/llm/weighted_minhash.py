@@ -8,7 +8,9 @@ Linked texts form one group.
 
 Document frequencies are counted over the whole corpus in a fixed number of hash buckets,
 so the table that every task needs never grows. Within a band, texts are first compared
-with a few leaders, which joins a large group of copies in a few comparisons per member. Only texts that still lie in different groups are then compared with each other.
+with a few leaders, which joins a large group of copies in a few comparisons per member.
+Only texts that still lie in different groups are then compared with each other, block by
+block, and only the groups that they connect are returned.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ DRAWS = BANDS * ROWS
 LEAST_SHARED = 25
 #: Texts of every band that all its others are compared with, before any other pairs.
 LEADERS = 3
+#: Texts of one band in a block; two blocks are compared in one task.
+BAND_BLOCK = 1024
 #: Shingles drawn from at once; their variates fit into a core's cache.
 BLOCK = 512
 
@@ -120,15 +124,27 @@ def draw(distinct: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return out ^ (out >> np.uint64(30))
 
 
-def similarity(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two texts' shingles, or the plain one if that is higher.
+def similarities(text: tuple[np.ndarray, np.ndarray], others: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Weighted Jaccard similarity of a text to others, or the plain one where that is higher.
 
-    Texts that share passages found in many documents weigh those little, yet may be copies.
+    Texts are given as ``weights`` returns them. Texts that share passages found in many
+    documents weigh those little, yet may be copies.
     """
-    (x, wx), (y, wy) = weights(a, idf), weights(b, idf)
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    shared = np.minimum(wx[i], wy[j]).sum()
-    return float(max(shared / (wx.sum() + wy.sum() - shared), len(i) / (len(x) + len(y) - len(i))))
+    shingles, weight = text
+    sizes = np.array([len(x) for x, _ in others])
+    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+    theirs, their_weight = (np.concatenate(part) for part in zip(*others))
+    place = np.minimum(np.searchsorted(shingles, theirs), len(shingles) - 1)
+    same = shingles[place] == theirs
+    common = np.add.reduceat(same, starts, dtype="i8")
+    shared = np.add.reduceat(np.where(same, np.minimum(weight[place], their_weight), 0), starts)
+    return np.maximum(shared / (weight.sum() + np.add.reduceat(their_weight, starts) - shared),
+                      common / (len(shingles) + sizes - common))
+
+
+def similarity(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
+    """The similarity of two texts given by their shingles."""
+    return float(similarities(weights(a, idf), [weights(b, idf)])[0])
 
 
 def inverse_frequencies(shingled: DataFrame) -> np.ndarray:
@@ -185,27 +201,25 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_column: str = "doc_i
     shingled = store(_shingles(texts.select("id", "text", F.md5("text").alias("key"))), "shingles")
     idf = inverse_frequencies(shingled)
     signed = store(_signatures(shingled, idf), "signed")
-    first = store(signed.groupBy("key").agg(F.min("id").alias("first")), "first")
-    distinct = signed.join(first.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
+    distinct = store(signed.groupBy("key").agg(F.min("id").alias("id"), F.first("bands").alias("bands"),
+                                               F.first("draws").alias("draws")), "distinct")
+    draws = distinct.select("id", "draws")
 
     members = distinct.select("id", F.explode("bands").alias("band")).distinct()
     full = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = store(members.join(full, "band"), "members")
-    wanted = members.select("id").distinct()
-    draws = store(distinct.select("id", "draws").dropDuplicates(["id"]).join(wanted, "id"), "draws")
-    shingles = store(shingled.select("id", "shingles").join(wanted, "id", "left_semi").dropDuplicates(["id"]),
-                     "compared")
-
-    links = store(_verified(_leader_pairs(members, draws), shingles, idf, least), "leader-links")
-    groups = store(components(links).withColumnRenamed("node", "id"), "leader-groups")
-    apart = store(_groups_apart(members, groups), "apart")
-    more = store(_verified(_cross_pairs(apart, draws), shingles, idf, least), "other-links")
-    if not more.isEmpty():
-        groups = store(components(links.unionAll(more)).withColumnRenamed("node", "id"), "groups")
-    grouped = first.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
-        "key", F.coalesce("root", "first").alias("group_id"))
-    grouped = store(grouped, "grouped")
-    known = signed.select("id", "key").join(grouped, "key").select("id", "group_id")
+    shingles = store(shingled.select("id", "key", "shingles").join(members.select("id"), "id", "left_semi")
+                     .dropDuplicates(["id", "key"]).drop("key"), "compared")
+
+    links = store(_verified(_leader_pairs(members, draws), shingles, idf, least), "links")
+    groups = store(components(links).withColumnRenamed("node", "id"), "groups")
+    apart = _groups_apart(members, groups)
+    bridges = store(_bridges(apart, distinct.select("id", "bands", "draws"), shingles, idf, least), "bridges")
+    merged = components(bridges).select(F.col("node").alias("old"), F.col("root").alias("new"))
+    grouped = (distinct.select("key", "id").join(groups, "id", "left")
+               .select("key", F.coalesce("root", "id").alias("old")).join(merged, "old", "left")
+               .select("key", F.coalesce("new", "old").alias("group_id")))
+    known = signed.select("id", "key").join(store(grouped, "grouped"), "key").select("id", "group_id")
     alone = ids.where(F.col("id").isNull() | ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))).select(
         "id", F.col("id").alias("group_id"))
     return known.unionAll(alone).select(F.col("id").alias(id_column), "group_id")
@@ -222,10 +236,11 @@ def _shingles(texts: DataFrame) -> DataFrame:
 
 
 def _groups_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members of the bands that still hold texts of different groups."""
+    """Members of the bands that still hold texts of different groups, with the band's size."""
     labelled = members.join(groups, "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-    mixed = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return labelled.join(mixed.select("band"), "band")
+    mixed = labelled.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                         F.count("*").alias("size")).where("low < high")
+    return labelled.join(mixed.select("band", "size"), "band")
 
 
 def _leader_pairs(members: DataFrame, draws: DataFrame) -> DataFrame:
@@ -240,17 +255,64 @@ def _leader_pairs(members: DataFrame, draws: DataFrame) -> DataFrame:
             .where(_shared_draws("of_a", "of_b") >= LEAST_SHARED).select("a", "b"))
 
 
-def _cross_pairs(apart: DataFrame, draws: DataFrame) -> DataFrame:
-    """All pairs that share a band and enough draws but still lie in different groups."""
-    held = apart.join(draws, "id")
-    a, b = held.alias("a"), held.alias("b")
-    agree = F.size(F.filter(F.zip_with("a.draws", "b.draws", lambda x, y: x == y), lambda same: same))
-    return (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.root") < F.col("b.root"))
-                   & (agree >= LEAST_SHARED))
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+def _bridges(apart: DataFrame, signed: DataFrame, shingles: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """``u, v``: the groups of any two similar texts that share a band but not a group yet.
+
+    A band is cut into blocks of about ``BAND_BLOCK`` texts. Every two blocks meet in one
+    task, which compares their draws as matrices, and exactly what shares enough of them.
+    """
+    shared = apart.sparkSession.sparkContext.broadcast(idf)
+    blocks = F.ceil(F.col("size") / BAND_BLOCK)
+    held = apart.join(signed, "id").join(shingles, "id").select(
+        "band", "id", "root", "bands", "draws", "shingles", blocks.alias("blocks"),
+        F.pmod(F.xxhash64("id"), blocks).alias("block"))
+    met = held.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")).select(
+        "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "block", "id", "root", "bands", "draws", "shingles")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _runs(batches, ["band", "low", "high"]):
+            band, low, high = rows[["band", "low", "high"]].iloc[0]
+            block, roots = rows["block"].to_numpy(), rows["root"].to_numpy()
+            bands, draws = np.stack(rows["bands"].to_numpy()), np.stack(rows["draws"].to_numpy())
+            left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+            texts = [weights(np.frombuffer(x, "u4"), shared.value) for x in rows["shingles"]]
+            for i in left:
+                near = right[(draws[right] == draws[i]).sum(axis=1) >= LEAST_SHARED]
+                near = near[(roots[near] < roots[i]) if low == high else (roots[near] != roots[i])]
+                if len(near):  # a pair that shares several bands is compared in the first of them
+                    near = near[bands[i][(bands[near] == bands[i]).argmax(axis=1)] == band]
+                if len(near):
+                    found = roots[near[similarities(texts[i], [texts[j] for j in near]) >= least]]
+                    yield pd.DataFrame({"u": roots[i], "v": np.unique(found)})
+
+    place = ["band", "low", "high"]
+    return (met.repartition(*place).sortWithinPartitions(*place)
+            .mapInPandas(compare, "u long, v long").distinct())
+
+
+def _runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of each key in turn, from batches sorted by the keys."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        values = batch[keys].to_numpy()
+        starts = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+        if held and (held[-1][keys].to_numpy()[-1] != values[0]).any():
+            yield pd.concat(held)
+            held = []
+        for start, end in zip([0, *starts], [*starts, len(batch)]):
+            held.append(batch.iloc[start:end])
+            if end < len(batch):
+                yield pd.concat(held) if len(held) > 1 else held[0]
+                held = []
+    if held:
+        yield pd.concat(held)
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, idf: np.ndarray, least: float) -> DataFrame:
+    """The pairs whose texts reach the similarity."""
     shared = pairs.sparkSession.sparkContext.broadcast(idf)
 
     @F.pandas_udf("double")
