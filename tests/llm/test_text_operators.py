@@ -134,6 +134,18 @@ def test_near_copies_form_groups_as_in_brute_force(spark):
     assert weighted_minhash.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_a_chain_of_copies_is_one_group_across_blocks(spark, monkeypatch):
+    """Each text is a near copy of the next only, so most links lie between non-leaders."""
+    monkeypatch.setattr(weighted_minhash, "BAND_BLOCK", 3)
+    text, rows = sentence(5, 300), []
+    for i in range(24):
+        rows.append((i, text, "a"))
+        text = near_copy(text, 3, i)
+    rows.append((100, sentence(6, 300), "a"))
+    got = {r.doc_id: r.group_id for r in weighted_minhash.near_duplicates(docs(spark, rows)).collect()}
+    assert got == {i: 0 for i in range(24)} | {100: 100}
+
+
 def test_draws_agree_as_often_as_texts_are_similar():
     idf = np.ones(1 << weighted_minhash.BUCKET_BITS)
     agree, similar = [], []
