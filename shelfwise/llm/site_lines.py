@@ -2,8 +2,9 @@
 
 Every line is known by a hash. HyperLogLog sketches of the sites per line merge by
 aggregation and tell which lines may reach the limit. Those near or above it get an exact
-count of their sites. A line is boilerplate if it occurs on enough sites amid ever other
-lines: the lines of one text that was copied to many sites keep their neighbours, and stay.
+count of their sites. Copies of one text count as one text on one site, however many sites
+hold them, so the lines of a text that was copied to many sites stay. Copies are told by
+the phrases of the whole text, not by the lines next to the one in question.
 All of it is DataFrame work inside the JVM.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.llm.components import components
 from shelfwise.session import new_run_dir
 
 BLANKS = " \t\r\f 　"
@@ -19,6 +21,9 @@ BLANKS = " \t\r\f 　"
 #: are counted exactly.
 SKETCH_BITS = 8
 NEAR = 0.75
+#: Phrases (three words) that stand for a text: those with the smallest hashes. Texts that
+#: share half of them are copies; near copies with one word in 40 changed share nine tenths.
+PHRASES = 32
 
 
 def _line_hash(line: Column) -> Column:
@@ -26,25 +31,35 @@ def _line_hash(line: Column) -> Column:
 
 
 def _occurrences(docs: DataFrame, text: str, site: str) -> DataFrame:
-    """One row per non-blank line: its hash, its neighbours' hashes, the site and the document."""
-    lines = docs.where(F.col(text).isNotNull()).select(
-        F.xxhash64(text, site).alias("doc"), F.col(site).cast("string").alias("site"),
-        F.transform(F.split(text, "\n"), _line_hash).alias("lines"))
-    count = F.size("lines")
-    edge = F.array(F.lit(0).cast("long"))
-    return (lines.select("doc", "site", F.inline(F.arrays_zip(
-        F.col("lines").alias("line"),
-        F.slice(F.concat(edge, "lines"), F.lit(1), count).alias("before"),
-        F.concat(F.slice("lines", F.lit(2), count), edge).alias("after"))))
-        .where(F.col("line") != _line_hash(F.lit(""))))
-
-
-def shared_lines(docs: DataFrame, min_sites: int = 10, min_variety: float = 0.2,
-                 text: str = "text", site: str = "source") -> DataFrame:
+    """One row per non-blank line: its hash, the site, and hashes of the document and its text."""
+    return docs.where(F.col(text).isNotNull()).select(
+        F.xxhash64(text, site).alias("doc"), F.xxhash64(text).alias("content"), F.col(site).cast("string").alias("site"),
+        F.explode(F.transform(F.split(text, "\n"), _line_hash)).alias("line")).where(F.col("line") != _line_hash(F.lit("")))
+
+
+def _copies(docs: DataFrame, contents: DataFrame, text: str, folder: str) -> DataFrame:
+    """``content, root`` for the texts among ``contents`` that have copies; copies share the root."""
+    words = (docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("content"), F.col(text).alias("text"))
+             .join(contents, "content", "left_semi")
+             .select("content", F.split(F.lower(F.btrim("text", F.lit(BLANKS + "\n"))), r"\s+").alias("words")))
+    hashes = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2)))
+    (words.select("content", F.slice(F.sort_array(F.array_distinct(hashes)), 1, PHRASES).alias("phrases"))
+     .groupBy("content").agg(F.first("phrases").alias("phrases"))
+     .select("content", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
+     .write.parquet(f"{folder}/phrases"))
+    phrases = docs.sparkSession.read.parquet(f"{folder}/phrases")
+    first = phrases.groupBy("phrase").agg(F.min("content").alias("first"), F.count("*").alias("texts")).where("texts > 1")
+    (phrases.join(first, "phrase").where("first != content").groupBy("content", "first")
+     .agg(F.count("*").alias("shared"), F.first("size").alias("size")).where("2 * shared >= size")
+     .select(F.col("content").alias("u"), F.col("first").alias("v")).write.parquet(f"{folder}/copies"))
+    return components(docs.sparkSession.read.parquet(f"{folder}/copies")).withColumnRenamed("node", "content")
+
+
+def shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text", site: str = "source") -> DataFrame:
     """The boilerplate lines: ``line`` (hash), ``sites`` and ``occurrences``.
 
-    A line needs ``min_sites`` distinct sites, and as many different lines before it and
-    after it as ``min_variety`` of its occurrences. Lines without a site add no spread.
+    A line needs ``min_sites`` distinct sites, of which all copies of one text make up one
+    only. Lines without a site add no spread.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "site-lines")
@@ -53,26 +68,32 @@ def shared_lines(docs: DataFrame, min_sites: int = 10, min_variety: float = 0.2,
      .where(F.hll_sketch_estimate("sketch") >= NEAR * min_sites).select("line")
      .write.parquet(f"{folder}/near"))
     near = spark.read.parquet(f"{folder}/near")
-    by_site = (found.join(near, "line").groupBy("line", "site")
-               .agg(F.count("*").alias("occurrences"),
-                    F.hll_sketch_agg("before").alias("before"), F.hll_sketch_agg("after").alias("after")))
-    variety = F.least(F.hll_sketch_estimate(F.hll_union_agg("before")),
-                      F.hll_sketch_estimate(F.hll_union_agg("after")))
-    (by_site.groupBy("line")
-     .agg(F.count("site").alias("sites"), F.sum("occurrences").alias("occurrences"), variety.alias("variety"))
-     .where((F.col("sites") >= min_sites) & (F.col("variety") >= min_variety * F.col("occurrences")))
-     .select("line", "sites", "occurrences").write.parquet(f"{folder}/shared"))
+    (found.join(near, "line").groupBy("line", "content", "site").agg(F.count("*").alias("occurrences"))
+     .write.parquet(f"{folder}/found"))
+    found = spark.read.parquet(f"{folder}/found")
+    by_site = found.groupBy("line", "site").agg(F.sum("occurrences").alias("occurrences"))
+    sites = (by_site.groupBy("line").agg(F.count("site").alias("sites"), F.sum("occurrences").alias("occurrences"))
+             .where(F.col("sites") >= min_sites))
+    copies = _copies(docs, found.select("content").distinct(), text, folder)
+    by_text = (found.where("site is not null").join(copies, "content", "left")
+               .groupBy("line", F.coalesce("root", "content").alias("root"))
+               .agg(F.min("site").alias("site"), F.max("site").alias("last")))
+    # A text on one site speaks for that site; one on several sites adds one site at most.
+    spread = (by_text.groupBy("line", F.when(F.col("site") == F.col("last"), F.col("site")).alias("site"))
+              .agg(F.count("*").alias("texts")).groupBy("line")
+              .agg(F.sum(F.when(F.col("site").isNull(), F.col("texts")).otherwise(1)).alias("spread")))
+    (sites.join(spread, "line").select("line", F.least("sites", "spread").alias("sites"), "occurrences")
+     .where(F.col("sites") >= min_sites).write.parquet(f"{folder}/shared"))
     return spark.read.parquet(f"{folder}/shared")
 
 
-def remove_shared_lines(docs: DataFrame, min_sites: int = 10, min_variety: float = 0.2,
-                        text: str = "text", site: str = "source") -> DataFrame:
+def remove_shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text", site: str = "source") -> DataFrame:
     """The documents with boilerplate lines taken out of their texts; every row stays.
 
     Texts without such lines stay as they are, null and empty ones too. A text of nothing
     but such lines becomes empty. Other columns pass through, whatever their names.
     """
-    shared = shared_lines(docs, min_sites, min_variety, text, site)
+    shared = shared_lines(docs, min_sites, text, site)
     hits = (_occurrences(docs, text, site).join(shared.select("line"), "line")
             .groupBy("doc").agg(F.collect_set("line").alias("hits")))
     folder = new_run_dir(docs.sparkSession, "site-line-hits")

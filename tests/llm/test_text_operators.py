@@ -57,6 +57,19 @@ def test_lines_of_many_sites_go_and_others_stay(spark):
     assert site_lines.remove_shared_lines(table.limit(0)).count() == 0
 
 
+def test_shared_lines_at_the_edges_and_in_blocks_go_despite_many_copies(spark):
+    first, last, block = "Skip to content", "All rights reserved", ["Licensed to all", "Without any warranty", "Of any kind"]
+    rows = [(i, "\n".join([first, sentence(i), sentence(i + 500), *block, sentence(i + 900), last]), f"site{i % 12}")
+            for i in range(24)]
+    copied = [sentence(-i, 20) for i in range(1, 9)]
+    for i in range(200):  # near copies: one word differs, each in its own line
+        lines = list(copied)
+        lines[i % 8] = near_copy(lines[i % 8], 1, i)
+        rows.append((100 + i, "\n".join([*lines, last]), f"site{i % 12}"))
+    got = {r.doc_id: r.text for r in site_lines.remove_shared_lines(docs(spark, rows)).collect()}
+    assert got == {i: "\n".join(x for x in t.split("\n") if x not in (first, last, *block)) for i, t, _ in rows}
+
+
 def test_site_counts_equal_a_plain_count(spark):
     rows = [(i * 100 + j, f"{sentence(i * 100 + j)}\nline {i}\n{sentence(-i * 100 - j)}", f"site{j}")
             for i in range(5, 16) for j in range(i)]
