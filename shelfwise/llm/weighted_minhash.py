@@ -2,9 +2,10 @@
 
 A text is the weighted set of its five-word shingles. Improved consistent weighted
 sampling draws shingles so that two texts draw the same one with a probability equal to
-their weighted Jaccard similarity. Draws are cut into bands; texts that agree in a whole
-band are compared, and their similarity is computed exactly before they are linked.
-Linked texts form one group.
+their weighted Jaccard similarity. As many further draws ignore the weights: copies may
+share mostly shingles of little weight, as in a large group of copies, and differ in rare
+ones. Draws are cut into bands; texts that agree in a whole band are compared, and their
+similarity is computed exactly before they are linked. Linked texts form one group.
 
 Document frequencies are counted over the whole corpus in a fixed number of hash buckets,
 so the table that every task needs never grows. Within a band, texts are first compared
@@ -29,8 +30,9 @@ SHINGLE = 5
 BUCKET_BITS = 16
 BANDS, ROWS = 12, 4
 DRAWS = BANDS * ROWS
-#: Texts of similarity 0.8 share 38 of 48 draws on average; fewer than 25 occur once in a
-#: hundred thousand pairs, and at least one band agrees for 998 of 1000 of them.
+#: Texts of similarity 0.8, weighted or plain, share 38 of the 48 draws of that kind on
+#: average; fewer than 25 occur once in a hundred thousand pairs, and at least one band
+#: agrees for 998 of 1000 of them.
 LEAST_SHARED = 25
 #: Texts of every band that all its others are compared with, before any other pairs.
 LEADERS = 3
@@ -124,6 +126,15 @@ def draw(distinct: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return out ^ (out >> np.uint64(30))
 
 
+def draw_plain(distinct: np.ndarray) -> np.ndarray:
+    """One hash per draw, of a shingle drawn whatever its weight."""
+    out = np.full(DRAWS, np.iinfo("u4").max, "u4")
+    for at in range(0, len(distinct), BLOCK):
+        np.minimum(out, (distinct[at:at + BLOCK] * TABLES["factors"][0]).min(axis=1), out=out)
+    mixed = out.astype("u8") * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
 def similarities(text: tuple[np.ndarray, np.ndarray], others: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """Weighted Jaccard similarity of a text to others, or the plain one where that is higher.
 
@@ -172,17 +183,24 @@ def _signatures(shingled: DataFrame, idf: np.ndarray) -> DataFrame:
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            draws = [draw(*weights(np.frombuffer(x, "u4"), shared.value)) for x in batch["shingles"]]
-            bands = [np.bitwise_xor.reduce(d.reshape(BANDS, ROWS) * np.arange(1, 2 * ROWS, 2, dtype="u8"), axis=1)
-                     + np.arange(BANDS, dtype="u8") for d in draws]
+            texts = [weights(np.frombuffer(x, "u4"), shared.value) for x in batch["shingles"]]
+            draws = [np.concatenate([draw(*text), draw_plain(text[0])]) for text in texts]
+            bands = [np.bitwise_xor.reduce(d.reshape(2 * BANDS, ROWS) * np.arange(1, 2 * ROWS, 2, dtype="u8"), axis=1)
+                     + np.arange(2 * BANDS, dtype="u8") for d in draws]
             yield pd.DataFrame({"id": batch["id"], "key": batch["key"], "bands": [b.view("i8") for b in bands],
-                                "draws": [(d & np.uint64(0x7FFFFFFF)).astype("i4") for d in draws]})
+                                "draws": [d.astype("u1").view("i1") for d in draws]})
 
-    return shingled.mapInPandas(sign, "id long, key string, bands array<long>, draws array<int>")
+    return shingled.mapInPandas(sign, "id long, key string, bands array<long>, draws array<tinyint>")
 
 
 def _shared_draws(a: str, b: str) -> Column:
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
+    """The number of equal draws, of the weighted or of the plain ones, whichever is larger.
+
+    One byte of each draw is compared, so unlike draws count as equal once in 256 times.
+    """
+    return F.greatest(*[F.size(F.filter(F.zip_with(F.slice(a, start, DRAWS), F.slice(b, start, DRAWS),
+                                                   lambda x, y: x == y), lambda same: same))
+                        for start in (1, DRAWS + 1)])
 
 
 def near_duplicates(docs: DataFrame, least: float = 0.8, id_column: str = "doc_id",
@@ -278,7 +296,8 @@ def _bridges(apart: DataFrame, signed: DataFrame, shingles: DataFrame, idf: np.n
             left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
             texts = [weights(np.frombuffer(x, "u4"), shared.value) for x in rows["shingles"]]
             for i in left:
-                near = right[(draws[right] == draws[i]).sum(axis=1) >= LEAST_SHARED]
+                equal = (draws[right] == draws[i]).reshape(-1, 2, DRAWS).sum(axis=2).max(axis=1)
+                near = right[equal >= LEAST_SHARED]
                 near = near[(roots[near] < roots[i]) if low == high else (roots[near] != roots[i])]
                 if len(near):  # a pair that shares several bands is compared in the first of them
                     near = near[bands[i][(bands[near] == bands[i]).argmax(axis=1)] == band]

@@ -147,6 +147,19 @@ def test_near_copies_form_groups_as_in_brute_force(spark):
     assert weighted_minhash.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_copies_of_one_original_are_found_in_a_large_group(spark):
+    """A third of all texts are edited copies, so what they share weighs little."""
+    original = sentence(7, 300)
+    rows = [(0, original, "a")] + [(i, near_copy(original, 6, i), "a") for i in range(1, 200)]
+    rows += [(1000 + i, sentence(1000 + i, 300), "b") for i in range(400)]
+    shingles = {i: set(weighted_minhash.Shingler()(t).tolist()) for i, t, _ in rows}
+    copies = {i for i, s in shingles.items() if len(s & shingles[0]) >= 0.8 * len(s | shingles[0])}
+    assert len(copies) > 150
+    groups = {r.doc_id: r.group_id for r in weighted_minhash.near_duplicates(docs(spark, rows)).collect()}
+    assert sum(groups[i] == 0 for i in copies) >= 0.99 * len(copies)
+    assert all(groups[i] == i for i in groups if i >= 1000)
+
+
 def test_a_chain_of_copies_is_one_group_across_blocks(spark, monkeypatch):
     """Each text is a near copy of the next only, so most links lie between non-leaders."""
     monkeypatch.setattr(weighted_minhash, "BAND_BLOCK", 3)
