@@ -30,11 +30,20 @@ def main_texts(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences that mix sources and keep copies apart."""
-    return pack_texts(read_table(spark, root, "documents"))
+    docs = read_table(spark, root, "documents")
+    # Known by their text, copies are found among repeated ids and rows without an id too.
+    texts = docs.select(F.xxhash64("text").alias("content"), "text")
+    groups = weighted_minhash.near_duplicates(texts, id_column="content").distinct()
+    counted = token_files.count_tokens(docs.select("doc_id", "source", "text")).select(
+        "doc_id", "source", "n_tokens", F.xxhash64("text").alias("content"))
+    return packing.pack(counted.join(groups.withColumnRenamed("group_id", "cluster"), "content").drop("content"))
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Pack texts by their token counts; texts that differ at most in case are one cluster."""
+    """Pack texts without near copies by their token counts.
+
+    Texts that differ at most in case are one cluster.
+    """
     counted = token_files.count_tokens(docs.select("doc_id", "source", "text"))
     return packing.pack(counted.select("doc_id", "source", "n_tokens",
                                        F.xxhash64(F.lower("text")).alias("cluster")))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shelfwise.llm import packing, token_files, trie_bpe
+from shelfwise.llm import jobs, packing, token_files, trie_bpe
 from shelfwise.llm.word_units import tokenizer_json
 
 #: Unusual texts, made up for the test.
@@ -121,6 +121,15 @@ def test_packing_takes_the_tightest_compatible_bin():
         assert rests == brute_force(lengths, sources, clusters, 100)
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    words = [f"word{i}" for i in range(200)]
+    rows = [(i, " ".join([*words[:i * 9], "changed", *words[i * 9 + 1:]]), f"source{i}") for i in range(12)]
+    rows += [(100, "Another text", "source100")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = [r for r in jobs.packed_documents(spark, str(tmp_path)).collect() if r.doc_id < 100]
+    assert len(packed) == len({r.bin_id for r in packed}) == 12
+
+
 def test_packed_table_is_whole_and_free_of_conflicts(spark):
     draw = random.Random(2)
     rows = [(i, draw.randint(1, 700), draw.choice("aaabcdefghij"), str(i % 150), 0) for i in range(400)]
