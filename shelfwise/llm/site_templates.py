@@ -2,9 +2,10 @@
 
 Every page is parsed into its element tree. Subtrees outside running text are hashed, and
 Spark counts per host on how many different pages each hash occurs. Subtrees that recur
-across many pages of their host are template and are deleted, besides those that HTML or
-their class names mark as something else than the article. Paragraphs, headings and other
-running text inside an article are never taken for template: a page may quote another.
+across a good part of their host's pages are template and are deleted, besides those that
+HTML or their class names mark as something else than the article. Paragraphs, headings and
+other running text inside an article are never taken for template: a page may quote another.
+On pages without an article they are only if most pages of the host have them.
 """
 
 from __future__ import annotations
@@ -106,7 +107,8 @@ def _article(root: Element) -> list[Element]:
 def subtree_hashes(root: Element) -> dict[int, int]:
     """A hash for each subtree that may be template, by the identity of its element.
 
-    The hash covers tags and texts. Elements without text have none.
+    The hash covers tags and texts. Elements without text have none. Hashes of running text
+    are odd, all others even.
     """
     in_article = {id(x) for x in _article(root)}
     hashes, values = {}, {}
@@ -127,9 +129,9 @@ def subtree_hashes(root: Element) -> dict[int, int]:
             filled = filled or bool(value)
             digest.update(value + b"\0")
         values[id(element)] = digest.digest() if filled else b""
-        prose = inside and element.tag in PROSE
-        if filled and not prose and element.tag not in ("", "html", "body", "article", "main"):
-            hashes[id(element)] = int.from_bytes(digest.digest(), "little", signed=True)
+        prose = element.tag in PROSE
+        if filled and not (inside and prose) and element.tag not in ("", "html", "body", "article", "main"):
+            hashes[id(element)] = int.from_bytes(digest.digest(), "little", signed=True) & ~1 | prose
     return hashes
 
 
@@ -152,11 +154,12 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
 
 
-def template_subtrees(pages: DataFrame, min_pages: int = 10, url: str = "url", html: str = "html") -> DataFrame:
+def template_subtrees(pages: DataFrame, min_pages: int = 10, url: str = "url", html: str = "html",
+                      min_share: float = 0.1, min_prose_share: float = 0.5) -> DataFrame:
     """The subtrees to delete from each page: ``page`` (hash of address and content), ``template``.
 
-    A subtree is template if it occurs on ``min_pages`` different pages of its host. Copies
-    of one page count once.
+    A subtree is template if it occurs on ``min_pages`` different pages of its host and on
+    ``min_share`` of them all, running text on ``min_prose_share``. Copies of one page count once.
     """
 
     @F.pandas_udf("array<long>")
@@ -167,11 +170,14 @@ def template_subtrees(pages: DataFrame, min_pages: int = 10, url: str = "url", h
     found = (pages.where(F.col(html).isNotNull())
              .select(F.xxhash64(url, html).alias("page"), F.xxhash64(html).alias("content"),
                      host_of(F.col(url)).alias("host"), hashes(html).alias("subtrees"))
-             .select("page", "content", "host", F.explode("subtrees").alias("subtree")))
+             .select("page", "content", "host", F.explode_outer("subtrees").alias("subtree")))
     found.write.parquet(f"{folder}/subtrees")
     found = pages.sparkSession.read.parquet(f"{folder}/subtrees")
-    (found.select("host", "subtree", "content").distinct().groupBy("host", "subtree")
-     .agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages).write.parquet(f"{folder}/recurring"))
+    hosts = found.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("all_pages"))
+    share = F.when(F.col("subtree").bitwiseAND(1) == 1, min_prose_share).otherwise(min_share)
+    (found.where("subtree is not null").select("host", "subtree", "content").distinct().groupBy("host", "subtree")
+     .agg(F.count("*").alias("pages")).where(F.col("pages") >= min_pages).join(hosts, "host")
+     .where(F.col("pages") >= share * F.col("all_pages")).write.parquet(f"{folder}/recurring"))
     recurring = pages.sparkSession.read.parquet(f"{folder}/recurring").select("host", "subtree")
     (found.join(recurring, ["host", "subtree"]).groupBy("page")
      .agg(F.collect_set("subtree").alias("template")).write.parquet(f"{folder}/by-page"))

@@ -41,6 +41,19 @@ def test_site_template_is_removed_and_article_kept(spark):
     assert site_templates.extract(pages.limit(0)).count() == 0
 
 
+def test_passages_on_few_pages_of_a_large_host_stay(spark):
+    quote, steps = "<p>To be or not to be.</p>", "<ul><li>Stir</li><li>Bake</li></ul>"
+    plain = "<body><div>Menu</div><p>Page {0}.</p>{1}<p>All rights reserved.</p></body>"
+    article = "<body><div>Menu</div><article><p>Page {0}.</p>{1}</article></body>"
+    rows = [(i, f"http://a.example/{i}", (article if i % 2 else plain).format(i, (steps if i % 2 else quote) if i < 30 else ""))
+            for i in range(200)]
+    rows += [(i, f"http://b.example/{i}", plain.format(i, quote if i < 215 else "")) for i in range(200, 300)]
+    texts = {r.page_id: r.text for r in site_templates.extract(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[1] == "Page 1. Stir Bake" and texts[0].startswith("Page 0. To be or not to be.")
+    assert texts[200] == "Page 200. To be or not to be." and texts[299] == "Page 299."
+
+
 def test_lines_of_many_sites_go_and_others_stay(spark):
     shared, rare = "All rights reserved by nobody", "Seen on few sites"
     copied = "\n".join(sentence(-i, 8) for i in range(4))
