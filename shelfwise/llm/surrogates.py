@@ -3,7 +3,9 @@
 E-mail addresses, phone numbers, IP addresses, account numbers, secrets and names after a
 form of address are found by one pattern. A surrogate follows from a secret key and the
 entity, so the same entity gets the same surrogate everywhere. It keeps the entity's
-punctuation, letter case and length of digits, a name also its gender and script. Distinct
+punctuation, letter case and length of digits, a name also its gender and script. Given
+names and surnames have surrogates of their own, which also replace them where the same
+document mentions them without a form of address. Distinct
 entities must stay distinct: surrogates that meet each other or a real entity are drawn
 anew until none do. All of it is DataFrame work inside the JVM.
 """
@@ -37,7 +39,12 @@ ACCOUNT = (r"(?<!\w)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4}"
 SECRET = (r"(?<!\w)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:AKIA|ASIA)[0-9A-Z]{16}"
           r"|(?:sk|gh[pousr]|xox[bp])[-_][0-9A-Za-z_-]{16,})(?!\w)")
 ADDRESS = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(MALE + FEMALE)})\.? "
-NAME = rf"{ADDRESS}\p{{Lu}}[\p{{L}}'’-]+(?: \p{{Lu}}[\p{{L}}'’-]+)?"
+#: A capitalized word, without the 's of a possessive.
+WORD = r"\p{Lu}(?:\p{L}|['’-](?=\p{L})(?!s(?!\p{L})))++"
+NAME = rf"{ADDRESS}{WORD}(?: {WORD})?"
+MENTION = rf"(?<![\p{{L}}\p{{N}}_]){WORD}"
+#: Stands for the surname where a given name is looked at by itself, as in "Mr John _".
+REST = " _"
 ENTITY = "|".join([EMAIL, IP, PHONE, ACCOUNT, SECRET, NAME])
 
 
@@ -51,10 +58,34 @@ def _kind(entity: Column) -> Column:
             .when(entity.rlike(f"^{ADDRESS}"), "name").otherwise("code"))
 
 
+def _female(entity: Column) -> Column:
+    return F.regexp_extract(entity, r"^\p{L}+", 0).isin(*FEMALE)
+
+
+def _parts(entity: Column) -> Column:
+    """A name's surname and given name, each after the form of address; others as they are."""
+    address, words = F.regexp_extract(entity, f"^{ADDRESS}", 0), F.split(F.regexp_replace(entity, f"^{ADDRESS}", ""), " ")
+    return F.when(_kind(entity) != "name", F.array(entity)).when(F.size(words) == 1, F.array(entity)).otherwise(
+        F.array(F.concat(address, F.get(words, 1)), F.concat(address, F.get(words, 0), F.lit(REST))))
+
+
+def _word(part: Column) -> Column:
+    """The bare word of a part of a name."""
+    return F.regexp_replace(part, f"^{ADDRESS}|{REST}$", "")
+
+
+def _cased(word: Column, like: Column) -> Column:
+    return F.when(like == F.upper(like), F.upper(word)).otherwise(word)
+
+
 def identity(entity: Column) -> Column:
-    """What an entity is, however it is written: punctuation and case of codes don't count."""
+    """What an entity is, however it is written: punctuation and case don't count.
+
+    Names are given in parts; given names of men and women differ.
+    """
     return _with(_kind(entity), lambda kind: F.when(kind == "email", F.lower(entity))
-                 .when(kind == "ip", entity).when(kind == "name", F.regexp_replace(entity, ADDRESS, ""))
+                 .when(kind == "ip", entity).when(kind == "name", F.concat(F.lower(F.regexp_replace(entity, f"^{ADDRESS}", "")),
+                                                  F.when(entity.endswith(REST) & _female(entity), "f").otherwise("")))
                  .otherwise(F.lower(F.regexp_replace(entity, r"[^0-9A-Za-z]", ""))))
 
 
@@ -89,19 +120,18 @@ def _recode(text: Column, seed: Column, kept: int = 0) -> Column:
 
 
 def _name(entity: Column, seed: Column, draw: Column) -> Column:
-    """Another name after the same form of address; surnames get longer with every new draw."""
-    address = F.regexp_extract(entity, ADDRESS, 0)
-    female = F.regexp_extract(entity, r"^\p{L}+", 0).isin(*FEMALE)
-    two = entity.rlike(r" \S+ \S+$")
+    """Another part of a name after the same form of address; it gets longer with every new draw."""
+    address = F.regexp_extract(entity, f"^{ADDRESS}", 0)
 
     def written(script: str) -> Column:
-        given = F.when(female, _pick(GIVEN["female", script], _draw(seed, -1, 10))).otherwise(
-            _pick(GIVEN["male", script], _draw(seed, -1, 10)))
+        given = F.array_join(F.transform(F.sequence(F.lit(0), draw), lambda i: F.when(
+            _female(entity), _pick(GIVEN["female", script], _draw(seed, i, 10))).otherwise(
+            _pick(GIVEN["male", script], _draw(seed, i, 10)))), "-")
         surname = F.initcap(F.array_join(F.transform(
             F.sequence(F.lit(1), draw + 4), lambda i: _pick(SYLLABLES[script], _draw(seed, i, 16))), ""))
-        return F.concat(address, F.when(two, F.concat(given, F.lit(" "))).otherwise(""), surname)
+        return F.concat(address, F.when(entity.endswith(REST), F.concat(given, F.lit(REST))).otherwise(surname))
 
-    return F.when(entity.rlike(r"\p{IsCyrillic}$"), written("cyrillic")).otherwise(written("latin"))
+    return F.when(_word(entity).rlike(r"\p{IsCyrillic}$"), written("cyrillic")).otherwise(written("latin"))
 
 
 def _email(entity: Column, seed: Column) -> Column:
@@ -114,7 +144,7 @@ def _email(entity: Column, seed: Column) -> Column:
 
 
 def surrogate(entity: Column, key: str, draw: Column) -> Column:
-    """The replacement of an entity at its ``draw``-th attempt."""
+    """The replacement of an entity, or of one part of a name, at its ``draw``-th attempt."""
 
     def replace(kind: Column, seed: Column) -> Column:
         ip = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: (_draw(seed, i, 254) + 1).cast("string")), ".")
@@ -174,11 +204,12 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     """The documents with every detected entity in their texts replaced by its surrogate.
 
     Texts without entities stay as they are, null and empty ones too, and so do all other
-    columns. Equal entities get equal surrogates in every document and repeated row.
+    columns. Equal entities get equal surrogates in every document and repeated row. Names
+    found in a document are replaced wherever it mentions them.
     """
     found = entities_in(F.col(text))
     folder = new_run_dir(docs.sparkSession, "entities")
-    (docs.select(F.xxhash64(text).alias("doc"), F.explode(found).alias("entity"))
+    (docs.select(F.xxhash64(text).alias("doc"), F.explode(F.flatten(F.transform(found, _parts))).alias("entity"))
      .select("doc", "entity", identity(F.col("entity")).alias("identity")).distinct().write.parquet(folder))
     entities = docs.sparkSession.read.parquet(folder)
     again = redraws(entities.select("entity", "identity").distinct(), key)
@@ -192,10 +223,25 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
     whole = F.col("row").getField(text)
     draw = lambda entity: F.when(F.col("draws").isNull(), 0).otherwise(
         F.coalesce(F.element_at("draws", identity(entity)), F.lit(0)))
-    new = F.transform("found", lambda entity: _with(
-        draw(entity), lambda attempt: surrogate(entity, key, attempt)))
-    pieces = F.zip_with(F.split(whole, ENTITY, -1), new,
-                        lambda piece, other: F.concat(piece, F.coalesce(other, F.lit(""))))
+    made = lambda entity: _with(draw(entity), lambda attempt: surrogate(entity, key, attempt))
+    # The first mention of each name, and the surrogates by the bare word in lower case.
+    parts = F.flatten(F.transform(F.filter("found", lambda entity: _kind(entity) == "name"), _parts))
+    joined = joined.withColumn("parts", F.array_distinct(parts))
+    joined = joined.withColumn("words", F.transform("parts", lambda part: F.lower(_word(part))))
+    joined = joined.withColumn("names", F.when(F.size("parts") > 0, _with(F.array_distinct("words"), lambda words: (
+        F.map_from_arrays(words, F.transform(words, lambda word: _word(made(
+            F.element_at("parts", F.array_position("words", word).cast("int"))))))))))
+    known = lambda word: F.coalesce(_cased(F.element_at("names", F.lower(word)), word), word)
+    bare = lambda word: F.when(F.map_contains_key("names", F.lower(word)), known(word)).otherwise(
+        F.array_join(F.transform(F.split(word, "-"), known), "-"))
+    renamed = lambda text: F.array_join(F.zip_with(
+        F.split(text, MENTION, -1), F.transform(F.regexp_extract_all(text, F.lit(MENTION), F.lit(0)), bare),
+        lambda piece, other: F.concat(piece, F.coalesce(other, F.lit("")))), "")
+    named = lambda entity: F.concat(F.regexp_extract(entity, f"^{ADDRESS}", 0), F.array_join(F.transform(
+        F.split(F.regexp_replace(entity, f"^{ADDRESS}", ""), " "), known), " "))
+    new = F.transform("found", lambda entity: F.when(_kind(entity) == "name", named(entity)).otherwise(made(entity)))
+    pieces = F.zip_with(F.split(whole, ENTITY, -1), new, lambda piece, other: F.concat(
+        F.when(F.col("names").isNull(), piece).otherwise(renamed(piece)), F.coalesce(other, F.lit(""))))
     replaced = F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(whole)
     return joined.select(*[replaced.alias(c) if c == text else F.col("row").getField(c).alias(c)
                            for c in docs.columns])

@@ -112,6 +112,18 @@ def test_surrogates_keep_type_identity_and_distinctness(spark):
     assert surrogates.replace_entities(table.limit(0), "secret").count() == 0
 
 
+def test_names_are_replaced_wherever_a_document_mentions_them(spark):
+    # All people are invented for the test.
+    rows = [(1, "Mr John Smith came. Later Smith's wife saw John; SMITH left the Smith-led group. Blacksmith stays.", "a"),
+            (2, "Mr Smith and Mr Peter Smith", "b"), (3, "Smith without an address", "c")]
+    got = {r.doc_id: r.text for r in surrogates.replace_entities(docs(spark, rows), "secret").collect()}
+    given, surname = re.match(r"Mr (\S+) (\w+) came", got[1]).groups()
+    assert got[1] == (f"Mr {given} {surname} came. Later {surname}'s wife saw {given}; {surname.upper()} left "
+                      f"the {surname}-led group. Blacksmith stays.") and "Smith" not in got[1] and given != "John"
+    other = re.fullmatch(rf"Mr {surname} and Mr (\S+) {surname}", got[2])[1]
+    assert other not in (given, "Peter") and got[3] == rows[2][1]
+
+
 def test_clashing_surrogates_are_drawn_anew(spark):
     people = spark.createDataFrame([(f"Mr {name}", name) for name in (f"N{i}" for i in range(3000))],
                                    "entity string, identity string")
