@@ -345,10 +345,22 @@ def _verified(pairs: DataFrame, shingles: DataFrame, idf: np.ndarray, least: flo
 
 
 def keep_one(docs: DataFrame, least: float = 0.8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near copies: the one with the smallest id of each group stays.
+    """The documents without near copies: one row with the smallest id of each group stays.
 
-    Blank and null texts and rows without an id all stay. Columns stay as they are.
+    Rows are told apart by id and text, so an id may be repeated. Blank and null texts and
+    rows without an id all stay. Columns stay as they are.
     """
-    groups = near_duplicates(docs, least, id_column, text)
-    copies = groups.where(F.col(id_column) != F.col("group_id")).select(id_column).distinct()
-    return docs.join(copies, id_column, "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "kept-texts")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.col(id_column).cast("long").alias("id"), F.xxhash64(text).alias("content"),
+                       F.coalesce(F.col(text).rlike(r"\S"), F.lit(False)).alias("filled"))
+    compared = F.col("id").isNotNull() & F.col("filled")
+    texts = rows.where(compared).select("content", F.col("row").getField(text).alias("text"))
+    groups = near_duplicates(texts, least, "content", "text").distinct()
+    (rows.where(compared).groupBy("id", "content").agg(F.count("*").alias("times")).join(groups, "content")
+     .groupBy("group_id").agg(F.min(F.struct("id", "content", "times")).alias("kept")).select("kept.*")
+     .write.parquet(folder))
+    kept = rows.where(compared).join(spark.read.parquet(folder), ["id", "content"])
+    stay = (rows.where(~compared).select("row").unionAll(kept.where("times = 1").select("row"))
+            .unionAll(kept.where("times > 1").dropDuplicates(["id", "content"]).select("row")))
+    return stay.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])

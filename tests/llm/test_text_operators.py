@@ -185,6 +185,13 @@ def test_copies_of_one_original_are_found_in_a_large_group(spark):
     assert all(groups[i] == i for i in groups if i >= 1000)
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    copied, other = sentence(1, 100), sentence(2, 100)
+    rows = [(5, copied, "a"), (5, copied, "a"), (7, copied, "a"), (7, other, "a")]
+    kept = weighted_minhash.keep_one(docs(spark, rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(5, copied), (7, other)]
+
+
 def test_a_chain_of_copies_is_one_group_across_blocks(spark, monkeypatch):
     """Each text is a near copy of the next only, so most links lie between non-leaders."""
     monkeypatch.setattr(weighted_minhash, "BAND_BLOCK", 3)
