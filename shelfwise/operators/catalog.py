@@ -50,11 +50,14 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
                         *pj.document_columns(F.col("_exact"), no_fields))
 
 
+def with_outcome(payloads: DataFrame) -> DataFrame:
+    """Payloads with their ``outcome`` label."""
+    return _parsed_variant(payloads).withColumn("outcome", pj.outcome(F.col("body"), F.col("_doc"))).drop("_doc")
+
+
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload with its outcome label."""
-    doc = _parsed_variant(payloads)
-    return doc.select("book_id", "file_name", "fetched_at",
-                      pj.outcome(F.col("body"), F.col("_doc")).alias("outcome"))
+    return with_outcome(payloads).select("book_id", "file_name", "fetched_at", "outcome")
 
 
 def parsed_documents(parsed: DataFrame) -> DataFrame:
@@ -149,6 +152,53 @@ def archive_payloads(parsed: DataFrame, archive: DataFrame | None = None,
         first.join(archive.select("book_id"), "book_id", "left_anti"))
 
 
+def latest_usable_payloads(book: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The latest usable body of every pending book: ``book_id, body, fetched_at``.
+
+    A body is usable if it is a book document, with a title or without. Only payloads of
+    pending books are parsed. Copies of a payload change nothing.
+    """
+    pending = book.where(F.col("flag") == PENDING).select("book_id")
+    usable = with_outcome(payloads.join(pending, "book_id", "left_semi")).where(F.col("outcome").isin(DECISIVE))
+    return _newest(usable)
+
+
+def _newest(bodies: DataFrame) -> DataFrame:
+    return (bodies.groupBy("book_id").agg(F.max_by(F.struct("body", "fetched_at"), "fetched_at").alias("p"))
+            .select("book_id", "p.body", "p.fetched_at"))
+
+
+def merge_archive(archive: DataFrame, latest: DataFrame) -> DataFrame:
+    """One body for each book, the newest of both; merging again changes nothing."""
+    return _newest(archive.select("book_id", "body", "fetched_at").unionByName(latest))
+
+
+def mark_archived(book: DataFrame, archived: DataFrame) -> DataFrame:
+    """The book table with the flag of the pending books in ``archived`` set to archived."""
+    ids = archived.select("book_id", F.lit(True).alias("_archived"))
+    flag = F.when((F.col("flag") == PENDING) & F.col("_archived"), ARCHIVED).otherwise(F.col("flag")).cast("int")
+    return book.join(ids, "book_id", "left").select(*[flag.alias(c) if c == "flag" else c for c in book.columns])
+
+
+def load_archived(book: DataFrame, parsed_archive: DataFrame) -> DataFrame:
+    """The book table after loading archived bodies into pending and archived books.
+
+    ``parsed_archive`` is the archive after ``parse_payloads``. A body without a title marks
+    its book as such; all other books stay as they are, so loading again changes nothing.
+    """
+    ids = parsed_archive.where(F.col("outcome").isin(DECISIVE)).select("book_id", F.lit(True).alias("_loaded"))
+    reopened = F.when((F.col("flag") == ARCHIVED) & F.col("_loaded"), PENDING).otherwise(F.col("flag"))
+    return merge_catalog(book.join(ids, "book_id", "left").withColumn("flag", reopened).drop("_loaded"),
+                         decisive_payloads(parsed_archive, ["fetched_at"]))
+
+
+def register_missing(book: DataFrame, ids: DataFrame) -> DataFrame:
+    """The book table plus a pending row for every non-null ``book_id`` in ``ids`` that it lacks."""
+    missing = (ids.select(F.col("book_id").cast("bigint").alias("book_id")).where("book_id is not null").distinct()
+               .join(book.select("book_id"), "book_id", "left_anti"))
+    return book.unionByName(missing.withColumn("flag", F.lit(PENDING)), allowMissingColumns=True)
+
+
 def quarantine_payloads(parsed: DataFrame, quarantine: DataFrame | None = None) -> DataFrame:
     """The latest title-less body per book; a later payload replaces an earlier row."""
     rows = parsed.where(F.col("outcome") == pj.NO_TITLE).select("book_id", "body", "fetched_at")

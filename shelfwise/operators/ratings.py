@@ -18,13 +18,17 @@ def valid_ratings(rating: DataFrame) -> DataFrame:
                         & F.col("rating").isNotNull() & F.col("rating").between(1, 5))
 
 
+def split_hash(seed: int = DEFAULT_SEED, user_col: str = "user_id", book_col: str = "book_id"):
+    """The first four hex digits of a pair's hash, which decide on its part."""
+    return F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(user_col).cast("string"), F.lit(":"),
+                                      F.col(book_col).cast("string"))), 1, 4)
+
+
 def split_label(seed: int = DEFAULT_SEED, user_col: str = "user_id",
                 book_col: str = "book_id"):
     """'train' or 'test' from a hash of the pair, so every copy of a pair agrees and the
     result never depends on partitioning or order."""
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(user_col).cast("string"), F.lit(":"),
-                            F.col(book_col).cast("string")))
-    return F.when(F.substring(digest, 1, 4) >= F.lit(TEST_THRESHOLD), F.lit(TEST)) \
+    return F.when(split_hash(seed, user_col, book_col) >= F.lit(TEST_THRESHOLD), F.lit(TEST)) \
         .otherwise(F.lit(TRAIN))
 
 

@@ -8,9 +8,11 @@ shared folder and return the snapshot read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog as cat
 from shelfwise.session import new_run_dir
+from shelfwise.sources.saved_lists import parse_saved_lists
 from shelfwise.sources.tables import read_table, write_snapshot
 
 
@@ -106,6 +108,43 @@ def enrich_catalog(spark: SparkSession, root: str) -> DataFrame:
     return out["book"].select(*cat.BOOK_COLUMNS)
 
 
+def archive_only(book: DataFrame, payloads: DataFrame, out_dir: str,
+                 archive: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Archive-only enrichment: store pending books' latest usable bodies for later loading.
+
+    Writes ``latest`` (this run's bodies), ``archive`` (merged with an earlier one) and the
+    new ``book`` table under ``out_dir``, and returns them read back.
+    """
+    latest = write_snapshot(cat.latest_usable_payloads(book, payloads), f"{out_dir}/latest")
+    return {"latest": latest,
+            "archive": write_snapshot(latest if archive is None else cat.merge_archive(archive, latest), f"{out_dir}/archive"),
+            "book": write_snapshot(cat.mark_archived(book, latest), f"{out_dir}/book")}
+
+
+def archive_pending_books(spark: SparkSession, root: str) -> DataFrame:
+    """Every book's flag after archive-only enrichment, with the body archived in this run."""
+    out = archive_only(read_table(spark, root, "book"), read_table(spark, root, "book_payload"),
+                       new_run_dir(spark, "archive_pending_books"))
+    return out["book"].select("book_id", "flag").join(out["latest"], "book_id", "left")
+
+
+def load_archive(book: DataFrame, archive: DataFrame, tag: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Load an archive into the catalog: new ``book`` and ``tag`` tables under ``out_dir``."""
+    parsed = write_snapshot(cat.parse_payloads(archive), f"{out_dir}/parsed")
+    of_books = parsed.join(book.where(F.col("flag").isin(cat.PENDING, cat.ARCHIVED)), "book_id", "left_semi")
+    return {"tag": write_snapshot(cat.build_tag_dim(tag, of_books), f"{out_dir}/tag"),
+            "book": write_snapshot(cat.load_archived(book, parsed), f"{out_dir}/book")}
+
+
+def register_missing_books(spark: SparkSession, root: str) -> DataFrame:
+    """The book table with pending rows for books that ratings, predictions or lists name."""
+    named = (read_table(spark, root, "rating").select("book_id")
+             .unionByName(read_table(spark, root, "pred").select("book_id"))
+             .unionByName(parse_saved_lists(read_table(spark, root, "saved_list")).select("book_id")))
+    book = cat.register_missing(read_table(spark, root, "book"), named)
+    return write_snapshot(book, f"{new_run_dir(spark, 'register_missing_books')}/book").select(*cat.BOOK_COLUMNS)
+
+
 # Reference SQL (DuckDB) stating what the jobs above return.
 _TEXT_KEYS = ["title", "origin_title", "alt_title", "alt", "author_intro", "publisher",
               "pubdate", "pages", "price", "image", "summary", "catalog"]
@@ -125,6 +164,13 @@ SELECT *, CASE WHEN body IS NULL THEN 'fetch_error'
                ELSE 'ok' END AS outcome
 FROM book_payload
 """
+ARCHIVE_PENDING_BOOKS_SQL = f"""
+WITH p AS (SELECT book_id, arg_max(body, fetched_at) AS body, max(fetched_at) AS fetched_at
+           FROM ({CLASSIFIED_SQL}) WHERE outcome IN ('ok', 'no_title') GROUP BY book_id)
+SELECT b.book_id, CASE WHEN flag = 0 AND p.body IS NOT NULL THEN 2 ELSE flag END AS flag,
+       CASE WHEN flag = 0 THEN p.body END AS body, CASE WHEN flag = 0 THEN p.fetched_at END AS fetched_at
+FROM book b LEFT JOIN p USING (book_id)
+"""
 CLASSIFY_PAYLOADS_SQL = f"SELECT book_id, file_name, fetched_at, outcome FROM ({CLASSIFIED_SQL})"
 
 

@@ -7,6 +7,8 @@ cluster; only scalar metrics reach the driver, where they become one-row tables.
 
 from __future__ import annotations
 
+import itertools
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -236,6 +238,8 @@ GRID_RANKS = (6, 8)
 GRID_ITERS = (5, 15)
 GRID_REGS = (0.02, 1.0)
 GRID_ALPHA = 1.5
+#: Pairs whose hash starts with at least this, and below the test rows, are for validation.
+VALIDATION_THRESHOLD = "999a"
 
 
 def grid_search_report(spark: SparkSession, root: str) -> tuple[DataFrame, ALSModel]:
@@ -271,3 +275,56 @@ def grid_search_report(spark: SparkSession, root: str) -> tuple[DataFrame, ALSMo
 
 def grid_search(spark: SparkSession, root: str) -> DataFrame:
     return grid_search_report(spark, root)[0]
+
+
+@dataclass
+class TuningReport:
+    """The one-row report of a tuning run, the error of every trial, and where the best model lies."""
+    report: DataFrame
+    trials: DataFrame
+    model_path: str
+
+
+def tune_and_test(ratings: DataFrame, ranks: list[int], max_iters: list[int], regs: list[float], out_dir: str,
+                  alpha: float = GRID_ALPHA) -> TuningReport:
+    """Fit an implicit model for every combination, keep the best, and test it on untouched rows.
+
+    ``ratings`` holds ``user_id, book_id, rating``. A hash of the pair deals 60% of them to
+    training, 20% to validation and 20% to the test. The lowest validation RMSE wins, ties go to
+    the first in ascending (rank, iterations, regularization) order. Trials, report and the best
+    model are written under ``out_dir``. Without validation rows to score, no model wins: its
+    settings and errors are null and ``model_path`` names no model.
+    """
+    spark = ratings.sparkSession
+    rest, test = rt.train_test(rt.split_ratings(ratings))
+    parts = rest.withColumn("_validate", rt.split_hash() >= VALIDATION_THRESHOLD).persist(StorageLevel.MEMORY_AND_DISK)
+    train, validation = (parts.where(condition).drop("_validate") for condition in ("not _validate", "_validate"))
+    trials, best, best_model = [], None, None
+    for rank, max_iter, reg in itertools.product(sorted(ranks), sorted(max_iters), sorted(regs)):
+        model = fz.fit(train, Preset("tuning", implicit=True, rank=rank, max_iter=max_iter, reg=reg, alpha=alpha))
+        error, _ = holdout_rmse(model, validation)
+        trials.append((rank, max_iter, float(reg), error))
+        if error is not None and not math.isnan(error) and (best is None or error < best[3]):
+            best, best_model = trials[-1], model
+    settings = "rank int, max_iter int, reg double, validation_rmse double"
+    stored_trials = write_snapshot(spark.createDataFrame(trials, settings), f"{out_dir}/trials")
+    test_error, n_scored = (None, 0)
+    if best_model is not None:
+        best_model.write().save(f"{out_dir}/model")
+        test_error, n_scored = holdout_rmse(best_model, test)
+    base = ev.mean_baseline(train.withColumn("split", F.lit(rt.TRAIN)).unionByName(
+        test.withColumn("split", F.lit(rt.TEST)))).first()
+    row = spark.createDataFrame(
+        [(*(best or (None,) * 4), int(base["n_train"]), validation.count(), int(base["n_test"]), n_scored, test_error,
+          base["baseline_rmse"])],
+        f"{settings}, n_train bigint, n_validation bigint, n_test bigint, n_scored bigint, test_rmse double, baseline_rmse double")
+    gain = F.when(F.col("baseline_rmse") != 0, ev.improvement_pct(F.col("baseline_rmse"), F.col("test_rmse")))
+    report = write_snapshot(row.withColumn("improvement_pct", gain), f"{out_dir}/report")
+    parts.unpersist()
+    return TuningReport(report, stored_trials, f"{out_dir}/model")
+
+
+def tune_and_test_model(spark: SparkSession, root: str) -> DataFrame:
+    """Tune the implicit model on the stored ratings and report its test error."""
+    return tune_and_test(_valid_ratings(spark, root), GRID_RANKS, GRID_ITERS, GRID_REGS,
+                         new_run_dir(spark, "tune_and_test_model")).report

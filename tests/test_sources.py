@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from shelfwise.operators import factorization as fz
-from shelfwise.sources import jdbc, sinks
+from shelfwise.sources import jdbc, rating_files, sinks
 from shelfwise.sources import rating_lines as rl
 from shelfwise.sources.payload_files import read_payload_files
 from shelfwise.sources.saved_lists import parse_saved_lists, read_saved_list_files
@@ -25,7 +25,7 @@ def test_rating_text_files(spark):
         fh.write("1,10,4\n2,11,5.0\r\n\nbad\n3,12,2,,\n")
     with open(os.path.join(folder, "test-0002.dat"), "w", encoding="utf-8") as fh:
         fh.write("1::10::3::1700000000\n")
-    lines = rl.lines_from_text(spark, folder)
+    lines = rating_files.numbered_lines(spark, folder)
     assert lines.count() == 6
     got = sorted((r.line_no, r.user_id, r.book_id, r.rating)
                  for r in rl.read_ratings_csv(lines, rl.REJECT).collect())
