@@ -18,14 +18,15 @@ the same raw value.
 from __future__ import annotations
 
 import math
-from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.rounding import round_half_up
 from shelfwise.functions.vectors import norm
+from shelfwise.operators import packed_topk
 from shelfwise.session import default_parallelism, ship_to_workers
 
 # Largest block of vectors per side, and the query rows scored at once inside a block.
@@ -51,26 +52,6 @@ def block_counts(n_q: int, n_c: int, slots: int, max_block: int = MAX_BLOCK) ->
     return max(1, nqb), max(1, ncb)
 
 
-def round_half_up(x: np.ndarray, decimals: int) -> np.ndarray:
-    """Round like Spark's ``round``: half away from zero on the shortest decimal text.
-
-    The fast path is exact except when a value sits within 1e-6 units of a half;
-    those few are re-rounded through ``Decimal`` of their shortest text.
-    """
-    flat = np.asarray(x, dtype=np.float64).reshape(-1)
-    scale = 10.0 ** decimals
-    y = flat * scale
-    a = np.abs(y)
-    r = np.sign(y) * np.floor(a + 0.5)
-    near = np.nonzero(np.abs((a - np.floor(a)) - 0.5) < 1e-6)[0]
-    if len(near):
-        q = Decimal(1).scaleb(-decimals)
-        for j in near:
-            exact = Decimal(repr(float(flat[j]))).quantize(q, ROUND_HALF_UP)
-            r[j] = float(exact.scaleb(decimals))
-    return (r / scale).reshape(np.shape(x))
-
-
 def _matrix(features: pd.Series) -> np.ndarray:
     if len(features) == 0:
         return np.zeros((0, 0))
@@ -193,6 +174,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int | None, *, cosine: b
     sit in several groups), and blocks are cut within each group.
     """
     spark = queries.sparkSession
+    ship_to_workers(round_half_up.__module__)
     ship_to_workers(__name__)
     with_exclude = "exclude" in queries.columns
     q = queries.where(F.col("features").isNotNull())
@@ -200,6 +182,11 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int | None, *, cosine: b
     if cosine:
         q = q.where(norm(F.col("features")) > 0)
         c = c.where(norm(F.col("features")) > 0)
+    if group_col is None and k is not None:
+        found = packed_topk.top_k(q, c, k, cosine, exclude_self, decimals,
+                                  block_size if block_size != MAX_BLOCK else None)
+        return found.select(F.col("qid").alias(query_col), "rank", F.col("cid").alias(cand_col),
+                            F.round("raw", decimals).alias(score_col))
     extra = ["exclude"] if with_exclude else []
     if group_col is None:
         n_q, n_c = q.count(), c.count()
