@@ -87,7 +87,7 @@ class TrieBpe:
         known = not any((rank := self.rank.get((x, y))) is not None
                         and rank < x_until and rank <= y_until
                         for x, x_until in self._edge(self.token[left], 1) for y, y_until in starts)
-        if len(self.apart) > 1_000_000:
+        if len(self.apart) > 250_000:
             self.apart.clear()
         self.apart[left, right] = known
         return known

@@ -1,8 +1,8 @@
-"""Encoding texts by their white-space units, each distinct unit encoded once.
+"""Encoding texts by their white-space units, with common units encoded once.
 
 The word tokenizer lower-cases a text, drops its white space and never joins characters
-across it. So the ids of a text are the ids of its units in a row, and a worker encodes
-a unit only when it first meets it. Texts with characters whose case, composition or
+across it. So the ids of a text are the ids of its units in a row, and a worker keeps the
+ids of common units. Texts with characters whose case, composition or
 class differ between Unicode versions, or that contain a special token, are left to the
 tokenizer's own rules.
 """
@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Texts are split into units this many characters at a time, which bounds the memory.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 #: Printable ASCII, Latin letters and signs, Cyrillic, common punctuation, kana and CJK,
 #: without the superscript digits and fractions of Latin-1 and the dotted capital I.
@@ -36,21 +36,44 @@ def tokenizer_json(path: str | None = None) -> str:
 WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 
 
+class Generations:
+    """A table that forgets what was not needed for a while.
+
+    Entries in use move from the old generation to the new one. When the new one is full, it
+    becomes the old one, and the rest of the old one goes.
+    """
+
+    def __init__(self, most: int):
+        self.most, self.new, self.old = most, {}, {}
+
+    def with_all(self, keys: list[str], make: Callable[[list[str]], list[bytes]]) -> dict[str, bytes]:
+        """A table that holds at least ``keys``, of which ``make`` gives the missing values."""
+        if len(self.new) > self.most:
+            self.new, self.old = {}, self.new
+        missing, old = [], self.old
+        for key in itertools.filterfalse(self.new.__contains__, keys):
+            if key in old:
+                self.new[key] = old.pop(key)
+            else:
+                missing.append(key)
+        if missing:
+            self.new.update(zip(missing, make(missing)))
+        return self.new
+
+
 class UnitEncoder:
     """Turns texts into ids as little-endian unsigned 32-bit integers.
 
     ``encode_words`` gives the id bytes of distinct lower-case words, ``encode_text`` those
-    of a whole text under the tokenizer's full rules. The two limits bound the memory of
-    the tables: a full table starts anew, which never changes a result.
+    of a whole text under the tokenizer's full rules. Ready units and words lie in tables of
+    two generations, which bound the memory and keep what is in use. Limits change no result.
     """
 
     def __init__(self, special: Iterable[str], encode_words: Callable[[list[str]], list[bytes]],
-                 encode_text: Callable[[str], bytes], most_units: int = 300_000, most_words: int = 900_000):
+                 encode_text: Callable[[str], bytes], most_units: int = 120_000, most_words: int = 200_000):
         self.special = tuple(special)
         self.encode_words, self.encode_text = encode_words, encode_text
-        self.most_units, self.most_words = most_units, most_words
-        self.units: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.units, self.words = Generations(most_units), Generations(most_words)
 
     def is_plain(self, text: str) -> bool:
         return ((text.isascii() and text.isprintable()) or PLAIN.fullmatch(text) is not None) \
@@ -67,21 +90,12 @@ class UnitEncoder:
         return out
 
     def _encode_slice(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.units) > self.most_units:
-            self.units.clear()
         split = [text.lower().split() if text and self.is_plain(text) else None for text in texts]
-        self._learn(list(set().union(*filter(None, split)).difference(self.units)))
-        return [b"".join(map(self.units.__getitem__, units)) if units is not None
-                else self.encode_text(text) if text else b""
+        unit = self.units.with_all(list(set().union(*filter(None, split))), self._encode_units).__getitem__
+        return [b"".join(map(unit, units)) if units is not None else self.encode_text(text) if text else b""
                 for text, units in zip(texts, split)]
 
-    def _learn(self, units: list[str]) -> None:
-        if len(self.words) > self.most_words:
-            self.words.clear()
+    def _encode_units(self, units: list[str]) -> list[bytes]:
         split = list(map(WORD.findall, units))
-        new = list(set(itertools.chain.from_iterable(split)).difference(self.words))
-        if new:
-            self.words.update(zip(new, self.encode_words(new)))
-        word = self.words.__getitem__
-        self.units.update((unit, word(words[0]) if len(words) == 1 else b"".join(map(word, words)))
-                          for unit, words in zip(units, split))
+        word = self.words.with_all(list(set(itertools.chain.from_iterable(split))), self.encode_words).__getitem__
+        return [word(words[0]) if len(words) == 1 else b"".join(map(word, words)) for words in split]
