@@ -122,6 +122,23 @@ def run_to_end(spark: SparkSession, payload_dir: str, book: DataFrame, tag: Data
     under the store."""
     query = start(spark, payload_dir, book, tag, store, checkpoint, max_files_per_trigger)
     query.awaitTermination()
-    path = commits.attempt_path(store, "book", commits.latest_batch(spark, store) or 0)
-    current_book(spark, store, book).write.parquet(path)
-    return spark.read.parquet(path)
+    return write_book_snapshot(spark, store, book)
+
+
+def write_book_snapshot(spark: SparkSession, store: str, book: DataFrame) -> DataFrame:
+    """Write the catalog after the newest committed batch, and a marker that names it last.
+
+    Readers find it with ``latest_book_snapshot``. A snapshot that is there already for that
+    batch is returned as it is, and one without a marker is never seen.
+    """
+    snapshots, batch_id = f"{store}/snapshots", commits.latest_batch(spark, store) or 0
+    if not commits.is_committed(spark, snapshots, batch_id):
+        path = commits.attempt_path(store, "book", batch_id)
+        current_book(spark, store, book).write.parquet(path)
+        commits.commit(spark, snapshots, batch_id, {"book": path})
+    return latest_book_snapshot(spark, store)
+
+
+def latest_book_snapshot(spark: SparkSession, store: str) -> DataFrame | None:
+    """The newest catalog snapshot with a marker, or None before the first one."""
+    return commits.read_latest(spark, f"{store}/snapshots", "book")

@@ -11,6 +11,7 @@ import pytest
 
 from shelfwise.operators import catalog as cat
 from shelfwise.operators import co_ratings, fold_in, popularity, sparse_topk
+from shelfwise.operators import ratings as rt
 from shelfwise.operators import users as us
 from shelfwise.plans.catalog import archive_only, load_archive
 from shelfwise.plans.recommend import tune_and_test
@@ -191,3 +192,10 @@ def test_tuning_keeps_the_best_trial(spark):
     best = min(trials, key=lambda trial: (trial.validation_rmse, trial.rank, trial.max_iter, trial.reg))
     assert tuple(row)[:4] == tuple(best)
     assert row.improvement_pct == round((row.baseline_rmse - row.test_rmse) / row.baseline_rmse * 100, 2)
+
+
+def test_approximate_summary_is_near_the_exact_one(spark):
+    ratings = spark.range(60_000).selectExpr("id % 20011 AS user_id", "id % 7001 AS book_id")
+    row = rt.approx_rating_summary(ratings).first()
+    assert row.n_ratings == 60_000
+    assert abs(row.n_users_approx - 20011) < 0.02 * 20011 and abs(row.n_books_approx - 7001) < 0.02 * 7001

@@ -95,6 +95,22 @@ LOG_SCHEMA = ("attempt_id bigint, ts timestamp, host string, port int, book_id b
               "outcome string, detail string")
 
 
+def test_book_snapshot_has_a_marker_and_is_written_once(spark):
+    store = os.path.join(tempfile.mkdtemp(prefix="shelfwise-stream-"), "store")
+    book, tag = _book(spark), _tag(spark)
+    assert enrich_stream.latest_book_snapshot(spark, store) is None
+    enrich_stream.apply_batch(spark, spark.createDataFrame(BATCHES[0], PAYLOAD_SCHEMA), 0, store, book, tag)
+    # A writer that died before its marker leaves a snapshot that nobody reads.
+    book.limit(1).write.parquet(commits.attempt_path(store, "book", 0))
+    assert enrich_stream.latest_book_snapshot(spark, store) is None
+    first = enrich_stream.write_book_snapshot(spark, store, book)
+    assert _sorted(first) == _sorted(enrich_stream.current_book(spark, store, book))
+    assert enrich_stream.write_book_snapshot(spark, store, book).inputFiles() == first.inputFiles()
+    enrich_stream.apply_batch(spark, spark.createDataFrame(BATCHES[1], PAYLOAD_SCHEMA), 1, store, book, tag)
+    second = enrich_stream.write_book_snapshot(spark, store, book)
+    assert _sorted(second) == _sorted(enrich_stream.latest_book_snapshot(spark, store)) != _sorted(first)
+
+
 def _attempt(aid, hours, host, outcome, detail=None):
     return (aid, T0 + dt.timedelta(hours=hours), host, 80, 1, outcome, detail)
 
