@@ -21,6 +21,8 @@ from tokenizers import Tokenizer
 
 from shelfwise.llm.word_units import UnitEncoder, tokenizer_json
 
+#: Words of a trie, which take about 5 MB.
+WORDS_PER_TRIE = 8_000
 END = "</w>"
 #: Added to the code point of a word's last symbol, so that every symbol is one character.
 LAST = 0x10000
@@ -98,6 +100,16 @@ class TrieBpe:
         return "".join(chars)
 
     def encode_words(self, words: list[str]) -> dict[str, list[int]]:
+        """Ids of distinct words.
+
+        Words go in order, so those with a common beginning share a trie, and its size is bounded.
+        """
+        words, found = sorted(words), {}
+        for start in range(0, len(words), WORDS_PER_TRIE):
+            found.update(self._walk(words[start:start + WORDS_PER_TRIE]))
+        return found
+
+    def _walk(self, words: list[str]) -> dict[str, list[int]]:
         """Ids of distinct words, found in one depth-first walk over their trie."""
         trie: dict = {}
         for word in words:

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Texts are split into units this many characters at a time, which bounds the memory.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 #: Printable ASCII, Latin letters and signs, Cyrillic, common punctuation, kana and CJK,
 #: without the superscript digits and fractions of Latin-1 and the dotted capital I.
@@ -70,7 +70,7 @@ class UnitEncoder:
     """
 
     def __init__(self, special: Iterable[str], encode_words: Callable[[list[str]], list[bytes]],
-                 encode_text: Callable[[str], bytes], most_units: int = 120_000, most_words: int = 200_000):
+                 encode_text: Callable[[str], bytes], most_units: int = 120_000, most_words: int = 120_000):
         self.special = tuple(special)
         self.encode_words, self.encode_text = encode_words, encode_text
         self.units, self.words = Generations(most_units), Generations(most_words)
