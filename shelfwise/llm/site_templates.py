@@ -3,7 +3,8 @@
 Every page is parsed into its element tree. Subtrees outside running text are hashed, and
 Spark counts per host on how many different pages each hash occurs. Subtrees that recur
 across a good part of their host's pages are template and are deleted, besides those that
-HTML or their class names mark as something else than the article. Paragraphs, headings and
+HTML or their class names mark as something else than the article. Such a mark doesn't count
+where the element turns out to hold the article itself. Paragraphs, headings and
 other running text inside an article are never taken for template: a page may quote another.
 On pages without an article they are only if most pages of the host have them.
 """
@@ -11,6 +12,7 @@ On pages without an article they are only if most pages of the host have them.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -23,8 +25,12 @@ from shelfwise.session import new_run_dir
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold article text.
-OUTSIDE = set("head title script style noscript template nav footer aside form button select textarea "
-              "iframe object svg canvas audio video dialog menu".split())
+NEVER = set("head title script style noscript template button select textarea iframe object svg canvas "
+            "audio video".split())
+#: Elements that stand beside the article, unless they wrap it.
+BESIDE = set("nav footer aside form dialog menu".split())
+#: Text in these is no running text.
+LABELS = set("a h1 h2 h3 h4 h5 h6".split())
 #: Elements inside a line: their borders do not part words.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
              "small span strike strong sub sup time tt u var wbr".split())
@@ -33,10 +39,18 @@ PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th figcaption".split
 BLOCKS = set("address article aside blockquote center details dialog div dl fieldset figure footer form h1 h2 "
              "h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 #: Words in class, id or role that name parts outside the article.
-MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|"
-                   r"disqus|footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promo|"
-                   r"related|replies|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|"
+MARKS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|consent|cookies?|"
+                   r"footer|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promo|"
+                   r"related|share|sharing|side-?bar|signup|social|sponsor(?:ed)?|subscribe|"
                    r"toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+#: The header of a site, not that of an entry.
+HEADER = re.compile(r"(?:^|\s)(?:(?:global|main|page|site|top)[_-]?)?header(?:$|[\s_-])", re.IGNORECASE)
+#: Names that tell what a page has or lacks, as in "has-sidebar" or "comments-closed".
+FEATURE = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|\S+[_-](?:closed|disabled|enabled|open))(?!\S)", re.IGNORECASE)
+CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
+#: A marked element holds the article if it has this many times the running text beside it.
+WRAPPER = 4
 
 
 @dataclass
@@ -44,6 +58,9 @@ class Element:
     tag: str
     outside: bool = False
     parts: list = field(default_factory=list)  # texts and elements in page order
+    never: bool = False  # outside, whatever it holds
+    comments: bool = False
+    running: int = 0  # characters of running text
 
 
 class _Tree(HTMLParser):
@@ -54,16 +71,22 @@ class _Tree(HTMLParser):
         self.open = [Element("")]
         self.feed(html)
         self.close()
+        self._leave(1)
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag in BLOCKS:
             self._close("p", BLOCKS - {"p"})
         elif tag in ("li", "dt", "dd", "td", "th", "tr", "option"):
             self._close(tag, {"ul", "ol", "dl", "table", "select"})
-        marks = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role"))
-        hidden = any(name == "hidden" for name, _ in attributes)
-        new = Element(tag, tag in OUTSIDE or hidden or (
-            tag not in ("html", "body", "article", "main") and bool(marks) and MARKS.search(marks) is not None))
+        never = tag in NEVER or any(name == "hidden" for name, _ in attributes)
+        new = Element(tag, never or tag in BESIDE, never=never)
+        if tag not in ("html", "body", "article", "main"):
+            marks = " ".join(value for name, value in attributes if value and name in ("class", "id", "role"))
+            marks = FEATURE.sub(" ", CAMEL.sub("-", marks)) if marks else ""
+            new.comments = COMMENTS.search(marks) is not None
+            new.outside |= new.comments or MARKS.search(marks) is not None or (
+                (tag == "header" or HEADER.search(marks) is not None)
+                and not any(x.tag in ("article", "main") for x in self.open))
         self.open[-1].parts.append(new)
         if tag not in VOID:
             self.open.append(new)
@@ -77,17 +100,82 @@ class _Tree(HTMLParser):
     def _close(self, tag: str, barriers: set) -> None:
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
-                del self.open[at:]
+                self._leave(at)
                 return
             if self.open[at].tag in barriers:
                 return
 
+    def _leave(self, at: int) -> None:
+        while len(self.open) > at:
+            left = self.open.pop()
+            if not left.never and left.tag not in LABELS:
+                self.open[-1].running += left.running
+
     def handle_data(self, data: str) -> None:
         self.open[-1].parts.append(data)
+        self.open[-1].running += len(data.strip())
 
 
 def parse(html: str | None) -> Element:
-    return _Tree(html or "").open[0]
+    """The element tree of a page, with marked elements that hold its article opened."""
+    root = _Tree(html or "").open[0]
+    if not _article(root):
+        _open_article(root)
+    for part in _article(root) or [root]:
+        _open_wrappers(part)
+    return root
+
+
+def _beside(element: Element) -> tuple[int, list[Element], bool]:
+    """An element's running text outside marked ones, the outermost marked ones, and if it has an article."""
+    marked, waiting, article = [], [element], False
+    while waiting:
+        whole = waiting.pop()
+        article |= whole.tag == "article"
+        for part in whole.parts:
+            if isinstance(part, Element) and part.running and not part.never and part.tag not in LABELS:
+                (marked if part.outside else waiting).append(part)
+    return element.running - sum(x.running for x in marked), marked, article
+
+
+def _open_article(root: Element) -> None:
+    """Open what lies around the longest article if it is longer than all unmarked text."""
+    plain, marked, _ = _beside(root)
+    longest, around = None, None
+    waiting = [(x, None) for x in marked]
+    while waiting:
+        element, above = waiting.pop()
+        if element.never or element.comments and plain:
+            continue
+        if element.tag in ("article", "main"):
+            if element.running > (longest.running if longest else plain):
+                longest, around = element, above
+        else:
+            waiting += [(x, (element, above)) for x in element.parts if isinstance(x, Element)]
+    while around:
+        around[0].outside = False
+        around = around[1]
+
+
+def _open_wrappers(part: Element) -> None:
+    """Open marked elements, longest first, while next to no running text lies beside them.
+
+    In an article, and for comments, there must be none at all.
+    """
+    plain, marked, article = _beside(part)
+    waiting = [(x.comments, -x.running, i, x) for i, x in enumerate(marked)]
+    heapq.heapify(waiting)
+    number = len(waiting)
+    while waiting:
+        comments, _, _, element = heapq.heappop(waiting)
+        if plain and (comments or article) or element.running <= WRAPPER * plain:
+            return
+        element.outside = False
+        more, marked, found = _beside(element)
+        plain, article = plain + more, article or found
+        for x in marked:
+            number += 1
+            heapq.heappush(waiting, (x.comments, -x.running, number, x))
 
 
 def _article(root: Element) -> list[Element]:

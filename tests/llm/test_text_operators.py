@@ -41,6 +41,29 @@ def test_site_template_is_removed_and_article_kept(spark):
     assert site_templates.extract(pages.limit(0)).count() == 0
 
 
+ENTRY = "<h1>Title</h1><p>The running text of this page.</p><p>More of it follows here.</p>"
+REMARKS = "<li>" + "A reader has more to say than the page itself. " * 9 + "</li>"
+
+
+@pytest.mark.parametrize("layout", [
+    "<div class='layout has-sidebar'>{}</div>", "<div class='no-sidebar'>{}</div>", "<div class='widget'>{}</div>",
+    "<form id='aspnetForm'><input name=q>{}</form>", "<header>Our site</header><div>{}</div>",
+    "<div class='site-header'>Our site</div>{}", "<main><div class='promo-page'>{}</div></main>",
+    "<ul class='commentList'>" + REMARKS + "</ul>{}", "{}<form><p>Leave your address here</p></form>",
+    "<div class='comments-open'>{}<div id=comments>" + REMARKS + "</div></div>"])
+@pytest.mark.parametrize("entry", [ENTRY, f"<article>{ENTRY}</article>"])
+def test_the_article_is_found_in_any_wrapper(layout, entry):
+    text = site_templates.main_text(site_templates.parse(f"<body><nav>Home</nav>{layout.format(entry)}</body>"), set())
+    assert text == "Title The running text of this page. More of it follows here."
+
+
+def test_an_open_menu_or_a_long_teaser_does_not_hide_the_article():
+    article, teaser = f"<article>{ENTRY}</article>", "<aside><article><p>" + "Read on. " * 99 + "</p></article></aside>"
+    for page in (f"<nav><a href=x>Home</a><div>{article}</div>", article + teaser, f"<main>{article}{teaser}</main>"):
+        text = site_templates.main_text(site_templates.parse(page), set())
+        assert text == "Title The running text of this page. More of it follows here."
+
+
 def test_passages_on_few_pages_of_a_large_host_stay(spark):
     quote, steps = "<p>To be or not to be.</p>", "<ul><li>Stir</li><li>Bake</li></ul>"
     plain = "<body><div>Menu</div><p>Page {0}.</p>{1}<p>All rights reserved.</p></body>"
