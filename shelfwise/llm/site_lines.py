@@ -4,12 +4,17 @@ Every line is known by a hash. HyperLogLog sketches of the sites per line merge
 aggregation and tell which lines may reach the limit. Those near or above it get an exact
 count of their sites. Copies of one text count as one text on one site, however many sites
 hold them, so the lines of a text that was copied to many sites stay. Copies are told by
-the phrases of the whole text, not by the lines next to the one in question.
+the phrases of the whole text, not by the lines next to the one in question. Texts stay
+where they are: the commonest lines are removed in place, and only a text that may hold a
+rarer one is joined with its lines.
 All of it is DataFrame work inside the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +29,10 @@ NEAR = 0.75
 #: Phrases (three words) that stand for a text: those with the smallest hashes. Texts that
 #: share half of them are copies; near copies with one word in 40 changed share nine tenths.
 PHRASES = 32
+#: So many of the commonest boilerplate lines are known to every task.
+COMMON = 10_000
+#: Bits of the fixed-size filter that tells which texts may hold one of the others.
+FILTER_BITS = 1 << 23
 
 
 def _line_hash(line: Column) -> Column:
@@ -39,12 +48,11 @@ def _occurrences(docs: DataFrame, text: str, site: str) -> DataFrame:
 
 def _copies(docs: DataFrame, contents: DataFrame, text: str, folder: str) -> DataFrame:
     """``content, root`` for the texts among ``contents`` that have copies; copies share the root."""
-    words = (docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("content"), F.col(text).alias("text"))
-             .join(contents, "content", "left_semi")
-             .select("content", F.split(F.lower(F.btrim("text", F.lit(BLANKS + "\n"))), r"\s+").alias("words")))
+    words = docs.where(F.col(text).isNotNull()).select(
+        F.xxhash64(text).alias("content"), F.split(F.lower(F.btrim(text, F.lit(BLANKS + "\n"))), r"\s+").alias("words"))
     hashes = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2)))
     (words.select("content", F.slice(F.sort_array(F.array_distinct(hashes)), 1, PHRASES).alias("phrases"))
-     .groupBy("content").agg(F.first("phrases").alias("phrases"))
+     .groupBy("content").agg(F.first("phrases").alias("phrases")).join(contents, "content", "left_semi")
      .select("content", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
      .write.parquet(f"{folder}/phrases"))
     phrases = docs.sparkSession.read.parquet(f"{folder}/phrases")
@@ -87,6 +95,28 @@ def shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text", site:
     return spark.read.parquet(f"{folder}/shared")
 
 
+def _line_filter(lines: DataFrame) -> Column:
+    """A fixed-size bitmap of line hashes, one bit each."""
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    slot = F.pmod("line", F.lit(FILTER_BITS))
+    # One row for each 64 bits at most, however many lines there are.
+    for row in (lines.groupBy((slot / 64).cast("int").alias("at"))
+                .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))).alias("bits")).toLocalIterator()):
+        bits[row["at"] * 8:row["at"] * 8 + 8] = np.frombuffer(np.int64(row["bits"]).tobytes(), np.uint8)
+    return F.lit(bytearray(bits.tobytes()))
+
+
+def _may_hold(bits: Column, line: Column) -> Column:
+    slot = F.pmod(line, F.lit(FILTER_BITS))
+    byte = F.ascii(F.decode(F.substring(bits, (slot / 8).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
+    return F.getbit(byte, (slot % 8).cast("int")) == 1
+
+
+def _without(text: Column, is_shared: Callable[[Column], Column]) -> Column:
+    """A text without some of its lines; null stays null."""
+    return F.array_join(F.filter(F.split(text, "\n"), lambda line: ~is_shared(_line_hash(line))), "\n")
+
+
 def remove_shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text", site: str = "source") -> DataFrame:
     """The documents with boilerplate lines taken out of their texts; every row stays.
 
@@ -94,16 +124,20 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text"
     but such lines becomes empty. Other columns pass through, whatever their names.
     """
     shared = shared_lines(docs, min_sites, text, site)
-    hits = (_occurrences(docs, text, site).join(shared.select("line"), "line")
-            .groupBy("doc").agg(F.collect_set("line").alias("hits")))
+    common = [row["line"] for row in shared.orderBy(F.desc("occurrences"), "line").limit(COMMON).collect()]
+    cleaned = docs.withColumn(text, _without(F.col(text), lambda line: line.isin(common))) if common else docs
+    if len(common) < COMMON:
+        return cleaned
+    rare = shared.select("line").where(~F.col("line").isin(common))
+    bits = _line_filter(rare)
+    held = F.coalesce(F.exists(F.split(text, "\n"), lambda line: _may_hold(bits, _line_hash(line))), F.lit(False))
     folder = new_run_dir(docs.sparkSession, "site-line-hits")
-    hits.write.parquet(folder)
-    row, found = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "found"
-    joined = (docs.select(row, F.xxhash64(text, site).alias("doc"))
-              .join(docs.sparkSession.read.parquet(folder).withColumnRenamed("hits", found), "doc", "left"))
+    (_occurrences(cleaned.where(held), text, site).join(rare, "line")
+     .groupBy("doc").agg(F.collect_set("line").alias("hits")).write.parquet(folder))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    joined = (cleaned.where(held).select(row, F.xxhash64(text, site).alias("doc"))
+              .join(docs.sparkSession.read.parquet(folder), "doc", "left"))
     whole = F.col("row").getField(text)
-    kept = F.array_join(F.filter(F.split(whole, "\n"),
-                                 lambda line: ~F.array_contains(found, _line_hash(line))), "\n")
-    cleaned = F.when(F.col(found).isNull(), whole).otherwise(kept)
-    return joined.select(*[cleaned.alias(c) if c == text else F.col("row").getField(c).alias(c)
-                           for c in docs.columns])
+    rest = F.when(F.col("hits").isNull(), whole).otherwise(_without(whole, lambda line: F.array_contains("hits", line)))
+    return cleaned.where(~held).unionAll(joined.select(
+        *[rest.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]))

@@ -77,6 +77,17 @@ def test_passages_on_few_pages_of_a_large_host_stay(spark):
     assert texts[200] == "Page 200. To be or not to be." and texts[299] == "Page 299."
 
 
+@pytest.mark.parametrize("common", [1, 3, 10_000])
+def test_rarer_shared_lines_go_too(spark, monkeypatch, common):
+    monkeypatch.setattr(site_lines, "COMMON", common)
+    shared = [sentence(-i, 6) for i in range(1, 6)]
+    rows = [(i, "\n".join([sentence(i), *shared[:1 + i % 5], sentence(i + 500)]), f"site{i % 12}") for i in range(120)]
+    rows += [(200, None, "site1"), (201, "", "site1"), (None, shared[4], None), (0, rows[0][1], "site0")]
+    out = site_lines.remove_shared_lines(docs(spark, rows))
+    want = [(i, t and "\n".join(x for x in t.split("\n") if x not in shared)) for i, t, _ in rows]
+    assert sorted([(r.doc_id, r.text) for r in out.collect()], key=repr) == sorted(want, key=repr)
+
+
 def test_lines_of_many_sites_go_and_others_stay(spark):
     shared, rare = "All rights reserved by nobody", "Seen on few sites"
     copied = "\n".join(sentence(-i, 8) for i in range(4))
