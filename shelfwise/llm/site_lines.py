@@ -29,12 +29,20 @@ NEAR = 0.75
 #: Phrases (three words) that stand for a text: those with the smallest hashes. Texts that
 #: share half of them are copies; near copies with one word in 40 changed share nine tenths.
 PHRASES = 32
+#: Pages with little text of their own share most phrases too. They are told from copies by the
+#: lines that few sites have: with so many phrases in these, a copy shares a quarter of them.
+OWN_PHRASES = 4
 #: So many of the commonest boilerplate lines are known to every task.
 COMMON = 10_000
 #: Bits of the fixed-size filter that tells which texts may hold one of the others.
 FILTER_BITS = 1 << 23
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Use a value several times but compute it once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(BLANKS)))
 
@@ -46,19 +54,41 @@ def _occurrences(docs: DataFrame, text: str, site: str) -> DataFrame:
         F.explode(F.transform(F.split(text, "\n"), _line_hash)).alias("line")).where(F.col("line") != _line_hash(F.lit("")))
 
 
-def _copies(docs: DataFrame, contents: DataFrame, text: str, folder: str) -> DataFrame:
+def _phrases(text: Column) -> Column:
+    """The phrases that stand for a text, each with the hash of a line that it is in."""
+
+    def of_line(line: Column) -> Column:
+        words = F.split(F.lower(F.btrim(line, F.lit(BLANKS))), r"\s+")
+        return _with(words, lambda words: F.transform(
+            F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1))),
+            lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))))
+
+    def least(lines: Column) -> Column:
+        of_lines = F.transform(lines, of_line)
+        return _with(of_lines, lambda of_lines: F.transform(
+            F.slice(F.sort_array(F.array_distinct(F.flatten(of_lines))), 1, PHRASES),
+            lambda phrase: F.struct(phrase.alias("phrase"), _line_hash(F.get(lines, F.array_position(
+                F.transform(of_lines, lambda x: F.array_contains(x, phrase)), True).cast("int") - 1)).alias("line"))))
+
+    lines = F.filter(F.array_distinct(F.split(text, "\n")), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
+    return _with(lines, least)
+
+
+def _copies(docs: DataFrame, contents: DataFrame, near: DataFrame, text: str, folder: str) -> DataFrame:
     """``content, root`` for the texts among ``contents`` that have copies; copies share the root."""
-    words = docs.where(F.col(text).isNotNull()).select(
-        F.xxhash64(text).alias("content"), F.split(F.lower(F.btrim(text, F.lit(BLANKS + "\n"))), r"\s+").alias("words"))
-    hashes = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2)))
-    (words.select("content", F.slice(F.sort_array(F.array_distinct(hashes)), 1, PHRASES).alias("phrases"))
+    (docs.where(F.col(text).isNotNull()).select(F.xxhash64(text).alias("content"), _phrases(F.col(text)).alias("phrases"))
      .groupBy("content").agg(F.first("phrases").alias("phrases")).join(contents, "content", "left_semi")
-     .select("content", F.size("phrases").alias("size"), F.explode("phrases").alias("phrase"))
+     .select("content", F.size("phrases").alias("size"), F.inline("phrases"))
+     .join(near.withColumn("near", F.lit(1)), "line", "left")
+     .select("content", "size", "phrase", F.col("near").isNull().cast("int").alias("own"))
      .write.parquet(f"{folder}/phrases"))
     phrases = docs.sparkSession.read.parquet(f"{folder}/phrases")
+    own = phrases.groupBy("content").agg(F.sum("own").alias("all_own"))
     first = phrases.groupBy("phrase").agg(F.min("content").alias("first"), F.count("*").alias("texts")).where("texts > 1")
     (phrases.join(first, "phrase").where("first != content").groupBy("content", "first")
-     .agg(F.count("*").alias("shared"), F.first("size").alias("size")).where("2 * shared >= size")
+     .agg(F.count("*").alias("shared"), F.first("size").alias("size"), F.sum("own").alias("shared_own"))
+     .where("2 * shared >= size").join(own, "content")
+     .where((F.col("all_own") < OWN_PHRASES) | (4 * F.col("shared_own") >= F.col("all_own")))
      .select(F.col("content").alias("u"), F.col("first").alias("v")).write.parquet(f"{folder}/copies"))
     return components(docs.sparkSession.read.parquet(f"{folder}/copies")).withColumnRenamed("node", "content")
 
@@ -82,7 +112,7 @@ def shared_lines(docs: DataFrame, min_sites: int = 10, text: str = "text", site:
     by_site = found.groupBy("line", "site").agg(F.sum("occurrences").alias("occurrences"))
     sites = (by_site.groupBy("line").agg(F.count("site").alias("sites"), F.sum("occurrences").alias("occurrences"))
              .where(F.col("sites") >= min_sites))
-    copies = _copies(docs, found.select("content").distinct(), text, folder)
+    copies = _copies(docs, found.select("content").distinct(), near, text, folder)
     by_text = (found.where("site is not null").join(copies, "content", "left")
                .groupBy("line", F.coalesce("root", "content").alias("root"))
                .agg(F.min("site").alias("site"), F.max("site").alias("last")))

@@ -117,6 +117,14 @@ def test_shared_lines_at_the_edges_and_in_blocks_go_despite_many_copies(spark):
     assert got == {i: "\n".join(x for x in t.split("\n") if x not in (first, last, *block)) for i, t, _ in rows}
 
 
+@pytest.mark.parametrize("lines", [4, 12])
+def test_pages_with_more_boilerplate_than_text_lose_it(spark, lines):
+    shared = [sentence(-i, 12) for i in range(1, lines + 1)]
+    rows = [(i, "\n".join([sentence(i, 20), *shared]), f"site{i % 12}") for i in range(48)]
+    got = {r.doc_id: r.text for r in site_lines.remove_shared_lines(docs(spark, rows)).collect()}
+    assert got == {i: sentence(i, 20) for i in range(48)}
+
+
 def test_site_counts_equal_a_plain_count(spark):
     rows = [(i * 100 + j, f"{sentence(i * 100 + j)}\nline {i}\n{sentence(-i * 100 - j)}", f"site{j}")
             for i in range(5, 16) for j in range(i)]
