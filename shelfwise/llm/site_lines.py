@@ -63,15 +63,21 @@ def _phrases(text: Column) -> Column:
             F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(1))),
             lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))))
 
-    def least(lines: Column) -> Column:
-        of_lines = F.transform(lines, of_line)
-        return _with(of_lines, lambda of_lines: F.transform(
-            F.slice(F.sort_array(F.array_distinct(F.flatten(of_lines))), 1, PHRASES),
-            lambda phrase: F.struct(phrase.alias("phrase"), _line_hash(F.get(lines, F.array_position(
-                F.transform(of_lines, lambda x: F.array_contains(x, phrase)), True).cast("int") - 1)).alias("line"))))
+    def placed(lines: Column, of_lines: Column, least: Column) -> Column:
+        # Few lines hold one of the least phrases, so only these are searched for each.
+        holders = F.filter(F.zip_with(lines, of_lines, lambda line, phrases: F.struct(
+            line.alias("line"), F.filter(phrases, lambda phrase: phrase <= F.element_at(least, -1)).alias("phrases"))),
+            lambda holder: F.size(holder["phrases"]) > 0)
+        return _with(holders, lambda holders: F.transform(least, lambda phrase: F.struct(
+            phrase.alias("phrase"), _line_hash(F.get(F.filter(
+                holders, lambda holder: F.array_contains(holder["phrases"], phrase)), F.lit(0))["line"]).alias("line"))))
+
+    def least(of_lines: Column) -> Column:
+        return F.slice(F.sort_array(F.array_distinct(F.flatten(of_lines))), 1, PHRASES)
 
     lines = F.filter(F.array_distinct(F.split(text, "\n")), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    return _with(lines, least)
+    return _with(lines, lambda lines: _with(F.transform(lines, of_line), lambda of_lines: _with(
+        least(of_lines), lambda phrases: placed(lines, of_lines, phrases))))
 
 
 def _copies(docs: DataFrame, contents: DataFrame, near: DataFrame, text: str, folder: str) -> DataFrame:
