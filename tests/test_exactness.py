@@ -3,10 +3,13 @@
 import json
 import os
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions import payload_json as pj
-from shelfwise.operators import catalog, dimensions, evaluation, neighbours, topk
+from shelfwise.functions.rounding import round_half_up
+from shelfwise.operators import catalog, dimensions, evaluation, neighbours, packed_topk, topk
 from shelfwise.plans import recommend
 from shelfwise.sources.saved_lists import parse_saved_lists
 from shelfwise.streaming import commits
@@ -83,3 +86,39 @@ def test_published_runs_add_up_but_only_the_latest_is_returned(spark, tmp_path):
     runs = [recommend.explicit_model_publish_report(spark, root, n=2, out_dir=f"{tmp_path}/wide").output for _ in range(2)]
     assert runs[0].count() == runs[1].count() > 0
     assert runs[0].groupBy("user_id").agg(F.countDistinct("book_id").alias("n")).where("n != 2").count() == 0
+
+
+def _search_block(n, seed=0):
+    """Star profiles, many of them equal, as one block of candidates and a group of queries."""
+    rng = np.random.default_rng(seed)
+    counts = rng.integers(1, 30, n)
+    vectors = rng.multinomial(counts, [0.1, 0.1, 0.2, 0.3, 0.3]) / counts[:, None]
+    ids = rng.permutation(n)
+    pack = {"ids": ids.tobytes(), "vectors": vectors.tobytes()}
+    return ids, vectors, pack
+
+
+@pytest.mark.parametrize("cosine", [False, True])
+def test_search_by_leaves_equals_brute_force(cosine):
+    ids, vectors, pack = _search_block(20_000)
+    excluded_rows, excluded = np.repeat(np.arange(50), 40), np.tile(np.arange(40), 50)
+    for away_rows, away in ((excluded_rows[:0], excluded[:0]), (excluded_rows, excluded)):
+        block = packed_topk._Candidates([pack], 10, cosine, 6, len(away) > 0)
+        rows, found, _, _ = block.best(vectors[:50], away_rows, away)
+        for row in range(50):
+            score = sum(vectors[row, at] * vectors[:, at] for at in range(5))
+            if cosine:
+                score = score / (np.sqrt(np.sum(vectors[row] ** 2)) * np.sqrt(np.sum(vectors ** 2, axis=1)))
+            score = round_half_up(score, 6)
+            score[np.isin(ids, away)] = -np.inf
+            assert found[rows == row].tolist() == ids[np.lexsort((ids, -score))[:10]].tolist()
+
+
+def test_search_looks_at_few_candidates(monkeypatch):
+    _, vectors, pack = _search_block(100_000)
+    block = packed_topk._Candidates([pack], 10, False, 6, True)
+    seen, visit = [], packed_topk._Candidates._visit
+    monkeypatch.setattr(packed_topk._Candidates, "_visit",
+                        lambda self, leaves, *rest: (seen.extend(leaves), visit(self, leaves, *rest)))
+    block.best(vectors[:1], np.zeros(0, np.int64), np.zeros(0, np.int64))
+    assert len(seen) < 0.1 * len(block.first_ids)
