@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import dot
+from shelfwise.operators import topk
 from shelfwise.session import shared_dir
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -140,16 +141,21 @@ def lookup_factors(factors: DataFrame, ids: DataFrame, id_col: str = "user_id")
                     F.col("value").cast("double").alias("value")))
 
 
+def _best_of_model(queries: DataFrame, candidates: DataFrame, n: int, query_col: str, cand_col: str) -> DataFrame:
+    """The n best candidates of each query, in the types of ALS. Twelve places keep close scores apart."""
+    best = topk.top_k(queries, candidates, n, decimals=12, query_col=query_col, cand_col=cand_col, score_col="rating")
+    return best.select(F.col(query_col).cast("int").alias(query_col), "rank", F.col(cand_col).cast("int").alias(cand_col),
+                       F.col("rating").cast("float").alias("rating"))
+
+
 def recommend_for_all_users(model: ALSModel, n: int) -> DataFrame:
     """The model's n best books per user, flat: ``user_id, rank, book_id, rating``."""
-    return flatten_recs(model.recommendForAllUsers(n).withColumnRenamed(
-        model.getUserCol(), "user_id"), "user_id", model.getItemCol(), "book_id")
+    return _best_of_model(user_factors(model), item_factors(model), n, "user_id", "book_id")
 
 
 def recommend_for_all_items(model: ALSModel, n: int) -> DataFrame:
     """The model's n best users per book, flat: ``book_id, rank, user_id, rating``."""
-    return flatten_recs(model.recommendForAllItems(n).withColumnRenamed(
-        model.getItemCol(), "book_id"), "book_id", model.getUserCol(), "user_id")
+    return _best_of_model(item_factors(model), user_factors(model), n, "book_id", "user_id")
 
 
 def recommend_for_users(model: ALSModel, users: DataFrame, n: int) -> DataFrame:

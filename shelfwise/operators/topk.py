@@ -1,13 +1,10 @@
 """Exact top-k by dot product or cosine between two factor tables.
 
-An exact top-k over every (query, candidate) pair must look at every pair, but it
-never needs the pairs as rows. Both sides are cut into blocks of at most
-``block_size`` vectors. Each pair of blocks meets once in a co-group (a blocked
-matrix product), and a vectorized task multiplies the two blocks with NumPy and
-keeps only the k best candidates of each query row. A final ``row_number`` per
-query merges the ``k x candidate blocks`` survivors. Work per task is bounded by the
-block size, the rows emitted are bounded by k, and nothing passes through the driver
-except the two row counts that size the blocks.
+The k best candidates come from ``packed_topk``, which skips candidates that cannot be among
+them. Searches within groups, and scores for all pairs, cut both sides into blocks of at most
+``block_size`` vectors. Each pair of blocks meets once in a co-group, and a vectorized task
+multiplies the two blocks with NumPy. Work per task is bounded by the block size, and nothing
+passes through the driver except the row counts that size the blocks.
 
 Scores are rounded to ``decimals`` places before ranking and ties go to the
 smaller candidate id, so results are deterministic. The selection inside a block

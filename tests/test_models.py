@@ -1,5 +1,7 @@
 """Factor models and rankings: fitted-model laws, planted structure, exact top-k."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -135,6 +137,17 @@ def test_top_k_ties_go_to_smaller_ids(spark):
     assert got == [0, 1, 2]
 
 
+def test_lists_of_a_model_rank_by_score_then_smaller_id(spark):
+    vectors = "id int, features array<float>"
+    model = SimpleNamespace(userFactors=spark.createDataFrame([(1, [1.0, 0.5]), (2, [0.0, 1.0])], vectors),
+                            itemFactors=spark.createDataFrame([(9, [1.0, 0.0]), (5, [1.0, 0.0]), (7, [0.0, 3.0])], vectors))
+    users = fz.recommend_for_all_users(model, 2)
+    assert users.dtypes == [("user_id", "int"), ("rank", "int"), ("book_id", "int"), ("rating", "float")]
+    assert sorted(map(tuple, users.collect())) == [(1, 1, 7, 1.5), (1, 2, 5, 1.0), (2, 1, 7, 3.0), (2, 2, 5, 0.0)]
+    items = fz.recommend_for_all_items(model, 1)
+    assert sorted(map(tuple, items.collect())) == [(5, 1, 1, 1.0), (7, 1, 2, 3.0), (9, 1, 1, 1.0)]
+
+
 def test_unseen_excludes_rated_and_fills(spark):
     users, urows = _random_vectors(spark, 5, 3, 3)
     items, irows = _random_vectors(spark, 20, 3, 4, id_offset=100)
