@@ -73,6 +73,31 @@ def test_sparse_top_k_in_small_blocks_equals_one_block(spark):
     assert sparse_topk.sparse_top_k(queries, index.limit(0), 5).count() == 0
 
 
+@pytest.mark.parametrize("n_keys", [1, 3, 150])
+@pytest.mark.parametrize("largest", [1, 4])
+def test_best_of_an_index_equal_all_sums(n_keys, largest):
+    """Few entries and many, with and without weights, against sums over a full matrix."""
+    draw = np.random.default_rng(n_keys)
+    matrix = draw.integers(1, largest + 1, (200, 3000)) * (draw.random((200, 3000)) < 0.05)
+    rows, columns = np.nonzero(matrix)
+    index = sparse_topk._Index()
+    for part in (slice(0, 90), slice(90, 200)):
+        ends = np.searchsorted(rows, np.arange(part.start, part.stop + 1))
+        inside = slice(ends[0], ends[-1])
+        index.add(np.arange(part.start, part.stop), ends, columns[inside] * 7, matrix[rows[inside], columns[inside]])
+    index.close()
+    keys, excluded = draw.permutation(200)[:n_keys], np.array([7, 70, 71])
+    weights = draw.integers(1, largest + 1, n_keys)
+    total, sums = weights @ matrix[keys], matrix[keys].sum(axis=0)
+    total[[1, 10]] = 0
+    cosine = np.round(total / np.sqrt(np.dot(weights, weights) * np.maximum((matrix ** 2).sum(axis=0), 1)), 6)
+    for decimals, score in ((None, total), (6, cosine)):
+        best = [at for at in np.lexsort((np.arange(3000), -score))[:20] if total[at] > 0]
+        got = index.best(keys, weights, excluded, 20, decimals, True, 500)
+        for values, expected in zip(got, (np.array(best) * 7, total[best], sums[best], score[best])):
+            assert np.allclose(values, expected, rtol=0, atol=1e-12)
+
+
 def test_ranking_quality_by_hand(spark):
     lists = spark.createDataFrame([(1, 1, 10), (1, 2, 11), (1, 3, 12), (2, 1, 10)], "user_id bigint, rank int, book_id bigint")
     relevant = spark.createDataFrame([(1, 11), (1, 99), (2, 7), (3, 10)], "user_id bigint, book_id bigint")
