@@ -73,6 +73,17 @@ def test_sparse_top_k_in_small_blocks_equals_one_block(spark):
     assert sparse_topk.sparse_top_k(queries, index.limit(0), 5).count() == 0
 
 
+def test_books_meet_in_one_block_while_they_fit(spark, monkeypatch):
+    """Every further block adds a list of neighbours for each book to what tasks exchange."""
+    limits, search = [], co_ratings.sparse_top_k
+    monkeypatch.setattr(co_ratings, "sparse_top_k",
+                        lambda queries, index, k, decimals, entries, **rest: limits.append((index.count(), entries))
+                        or search(queries, index, k, decimals, entries, **rest))
+    ratings = spark.range(20_000).selectExpr("id", "id div 2 as user_id", "id as book_id", "5 as rating")
+    assert co_ratings.item_neighbours(ratings).where("n_common = 1 and similarity = 1").count() == 20_000
+    assert limits and all(entries >= n for n, entries in limits)
+
+
 @pytest.mark.parametrize("n_keys", [1, 3, 150])
 @pytest.mark.parametrize("largest", [1, 4])
 def test_best_of_an_index_equal_all_sums(n_keys, largest):
