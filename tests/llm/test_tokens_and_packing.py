@@ -42,6 +42,11 @@ def test_trie_encoding_and_decoding_equal_the_library(spark, library):
     assert trie_bpe.encode(table(spark).limit(0)).count() == 0
 
 
+def test_a_round_trip_encodes_every_text_once(spark, capsys):
+    trie_bpe.decode(trie_bpe.encode(table(spark))).explain()
+    assert capsys.readouterr().out.count("encode_batch(") == 1
+
+
 def test_random_words_encode_like_the_library(library):
     draw = random.Random(3)
     words = ["".join(draw.choice("aeinorst'.-é") for _ in range(draw.randint(1, 14))) for _ in range(3000)]
