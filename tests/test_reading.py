@@ -84,6 +84,27 @@ def test_books_meet_in_one_block_while_they_fit(spark, monkeypatch):
     assert limits and all(entries >= n for n, entries in limits)
 
 
+def test_shared_keys_are_counted_by_one_sort():
+    """The counted candidates come in their order, however the lists of the keys overlap."""
+    index = sparse_topk._Index()
+    index.add(np.arange(3), np.array([0, 40, 60, 1060]), np.concatenate([np.arange(40), np.arange(20), np.arange(1000)]),
+              np.ones(1060, np.int64))
+    index.close()
+    met, total = index._some_totals(np.array([0, 1]), np.ones(2, np.int64), 10_000)
+    assert met.tolist() == list(range(40)) and total.tolist() == [2] * 20 + [1] * 20
+
+
+@pytest.mark.parametrize("at_once", [10, 10_000])
+def test_of_equal_scores_the_smaller_candidates_stay(at_once):
+    index = sparse_topk._Index()
+    index.add(np.arange(3), np.array([0, 40, 60, 1060]), np.concatenate([np.arange(40), np.arange(20), np.arange(1000)]),
+              np.ones(1060, np.int64))
+    index.close()
+    ids, total, sums, score = index.best(np.array([0, 1]), np.ones(2, np.int64), np.array([0, 21]), 25, None, False, at_once)
+    assert ids.tolist() == [*range(1, 21), *range(22, 27)]
+    assert total.tolist() == sums.tolist() == score.tolist() == [2] * 19 + [1] * 6
+
+
 @pytest.mark.parametrize("n_keys", [1, 3, 150])
 @pytest.mark.parametrize("largest", [1, 4])
 def test_best_of_an_index_equal_all_sums(n_keys, largest):
