clean_summaries: parse each payload body once

Symptom: clean_summaries took about 4 ms of CPU for each payload, and more per GB on larger tables.
Evidence: Spark moved the filter on the outcome below the parsed document and repeated the parse for every mention of it. The plan named the parse 115 times for clean_summaries and 57 times for the other filters on the outcome.
Fix: The parsed document comes out of a stack of one row, which filters are not moved below.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1086 -> 245 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 96 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5324 -> 741 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 197 -> 29 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1180 -> 237 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 124 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -33,9 +33,13 @@ def _parsed_variant(payloads: DataFrame) -> DataFrame:
     Parsing is CPU-heavy per row, so an input with fewer partitions than cores is
     spread over all of them first; large inputs already have many partitions.
     Documents may repeat a key, of which the last one counts.
+
+    ``stack`` passes each row on as it is. Spark moves filters below computed columns and
+    repeats the computation for every mention of them, but it never moves one below ``stack``.
+    So a filter on the outcome doesn't parse a body again for each check of its shape.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return spread_for_cpu(payloads).withColumn("_doc", pj.parse_variant(F.col("body")))
+    return spread_for_cpu(payloads).select("*", F.stack(F.lit(1), pj.parse_variant(F.col("body"))).alias("_doc"))
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:

@@ -272,3 +272,23 @@ def test_book_tag_bridge_exact_names(spark):
                                 "id bigint, name string")
     got = sorted(tuple(r) for r in cat.book_tag_bridge(book, tag).collect())
     assert got == [(1, 10), (1, 11), (1, 13), (1, 14)]
+
+
+@pytest.mark.parametrize("job", [cat.clean_summaries, cat.quarantine_payloads, cat.archive_payloads, cat.flatten_lists])
+def test_filters_on_the_outcome_do_not_repeat_the_parse(spark, job):
+    plan = job(cat.parse_payloads(payload_df(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("parseJson") <= 6
+
+
+def test_odd_payload_rows_keep_their_place(spark):
+    """Made-up payloads: null ids, null times, repeated rows and bodies that are no documents."""
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    rows = [(None, early, '{"title":"a","summary":"s"}'), (1, early, '{"title":"a","summary":"s"}'),
+            (1, early, '{"title":"a","summary":"s"}'), (2, None, '{"title":"a","summary":""}'), (3, early, '{"title":"a","summary":null}'),
+            (None, early, '{"summary":"x"}'), (4, None, '{"summary":"x"}'), (5, early, '{"summary":"x"}'), (5, late, '{"title":null}'),
+            (5, late, '{"title":null}'), (6, late, None), (7, late, ""), (8, late, '{"title":"a"} {'), (9, late, "[1]")]
+    parsed = cat.parse_payloads(spark.createDataFrame(rows, "book_id bigint, fetched_at timestamp, body string"))
+    assert sorted(map(str, (tuple(r) for r in cat.clean_summaries(parsed).collect()))) == sorted(map(str, [
+        (None, early, "s"), (1, early, "s"), (1, early, "s"), (2, None, "")]))
+    assert {r.book_id: (r.body, r.fetched_at) for r in cat.quarantine_payloads(parsed).collect()} == {
+        None: ('{"summary":"x"}', early), 4: (None, None), 5: ('{"title":null}', late)}
