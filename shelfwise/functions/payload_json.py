quarantine_payloads: parse the marked body once

Symptom: quarantine_payloads spent most of its CPU on parsing JSON, though it keeps only few payloads.
Evidence: Each body is parsed as the first element of a list, whose end shows whether text follows the document. The plan named that parse three times for each payload.
Fix: The parsed list is a column of its own, which the three checks read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 480 -> 131 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 39 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2409 -> 246 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 1.89 GB, longest task 89 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 540 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 43 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -67,14 +67,20 @@ def _is_scalar_or_null(kind: Column) -> Column:
     return F.coalesce(~kind.rlike("^(ARRAY|OBJECT)"), F.lit(True))
 
 
-def parse_variant(body) -> Column:
-    """The body as a VARIANT when it is one JSON object, else null.
+def parse_listed(body: Column) -> Column:
+    """A body that begins like a JSON object, parsed as the first element of a list.
 
-    The parser stops after the first value. So the body is parsed as the first element of a
-    list that ends with a marker, which shows whether any text follows the object.
+    The parser stops after the first value. So the list ends with a marker, which shows
+    whether any text follows the object.
+    """
+    return F.when(body.rlike("^[ \\t\\r\\n]*\\{"), F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]'))))
+
+
+def only_object(listed: Column) -> Column:
+    """The object in the result of ``parse_listed`` when no text follows it, else null.
+
+    ``listed`` is read three times, so it should be a column and not the parse itself.
     """
-    body = F.col(body) if isinstance(body, str) else body
-    listed = F.when(body.rlike("^[ \\t\\r\\n]*\\{"), F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END}"]'))))
     alone = F.try_variant_get(listed, "$[1]", "string").eqNullSafe(END) & F.variant_get(
         listed, "$[2]", "variant").isNull()
     return F.when(alone, F.variant_get(listed, "$[0]", "variant"))

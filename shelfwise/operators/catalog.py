@@ -39,7 +39,8 @@ def _parsed_variant(payloads: DataFrame) -> DataFrame:
     So a filter on the outcome doesn't parse a body again for each check of its shape.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return spread_for_cpu(payloads).select("*", F.stack(F.lit(1), pj.parse_variant(F.col("body"))).alias("_doc"))
+    listed = spread_for_cpu(payloads).withColumn("_listed", pj.parse_listed(F.col("body")))
+    return listed.select("*", F.stack(F.lit(1), pj.only_object(F.col("_listed"))).alias("_doc")).drop("_listed")
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:

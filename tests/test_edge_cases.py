@@ -280,6 +280,12 @@ def test_filters_on_the_outcome_do_not_repeat_the_parse(spark, job):
     assert 1 <= plan.count("parseJson") <= 6
 
 
+@pytest.mark.parametrize("job", [cat.quarantine_payloads, lambda parsed: parsed.select("book_id", "outcome")])
+def test_outcomes_take_one_parse(spark, job):
+    plan = job(cat.parse_payloads(payload_df(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
 def test_odd_payload_rows_keep_their_place(spark):
     """Made-up payloads: null ids, null times, repeated rows and bodies that are no documents."""
     early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
